@@ -29,6 +29,8 @@ from fundlake.operators.common import desc_nulls_last, newest_per, table_max
 BALANCE_MEASURES = ("working_capital", "total_assets", "retained_earnings", "current_liabilities")
 INCOME_MEASURES = ("ebit", "total_revenue")
 MARKET_FIELDS = ("shortname", "marketcap")
+# Several rows of one company at one snapshot time: greatest marketcap wins, then shortname.
+SNAPSHOT_TIE_BREAK = ("marketcap", "shortname")
 SCORE_COLUMNS = ("symbol", "shortname", "alt_z", "altz_rank", "last_updated")
 
 
@@ -112,20 +114,20 @@ def newest_cashflow(cashflow: DataFrame) -> DataFrame:
 def snapshot_rows(equity: DataFrame) -> DataFrame:
     """One equity row per (symbol, snapshot time): greatest marketcap, then shortname."""
     dated = equity.where(F.col("last_updated").isNotNull())
-    return newest_per(dated, ["symbol", "last_updated"], desc_nulls_last(*MARKET_FIELDS))
+    return newest_per(dated, ["symbol", "last_updated"], desc_nulls_last(*SNAPSHOT_TIE_BREAK))
 
 
 def newest_per_symbol_snapshot(equity: DataFrame) -> DataFrame:
     """Each company's own newest snapshot row (greatest marketcap, then
     shortname, on ties), whether or not the newest run held it."""
     dated = equity.where(F.col("last_updated").isNotNull())
-    return newest_per(dated, ["symbol"], desc_nulls_last("last_updated", *MARKET_FIELDS))
+    return newest_per(dated, ["symbol"], desc_nulls_last("last_updated", *SNAPSHOT_TIE_BREAK))
 
 
 def latest_market(equity: DataFrame) -> DataFrame:
     """Each company's row in the newest snapshot run."""
     snap = latest_snapshot(equity)
-    return newest_per(snap, ["symbol"], desc_nulls_last(*MARKET_FIELDS))
+    return newest_per(snap, ["symbol"], desc_nulls_last(*SNAPSHOT_TIE_BREAK))
 
 
 def latest_inputs(balance: DataFrame, income: DataFrame, equity: DataFrame) -> DataFrame:
