@@ -9,7 +9,33 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "double": DoubleType(),
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def schema_of(ddl: str) -> StructType:
+    """A flat schema from ``"name type, name type"`` text, built without a session."""
+    fields = []
+    for part in ddl.split(","):
+        name, kind = part.split()
+        fields.append(StructField(name, _TYPES[kind], True))
+    return StructType(fields)
 
 # Stored balance sheet measures, in stored order.
 BALANCE_COLUMNS = (
@@ -69,7 +95,7 @@ class StatementContract:
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromDDL(self.ddl)
+        return schema_of(self.ddl)
 
     @property
     def stored_columns(self) -> list[str]:
@@ -87,7 +113,7 @@ EQUITY_TABLE = "equity_info"
 EQUITY_DDL = "symbol string, last_updated timestamp_ntz, " + ", ".join(
     f"{name} {kind}" for name, kind in EQUITY_FIELDS
 )
-EQUITY_SCHEMA = StructType.fromDDL(EQUITY_DDL)
+EQUITY_SCHEMA = schema_of(EQUITY_DDL)
 EQUITY_COLUMNS = [f.name for f in EQUITY_SCHEMA.fields]
 
 STORED_SCHEMAS = {
@@ -111,10 +137,10 @@ LOAD_RUNS_DDL = (
 )
 
 LANDING_SCHEMAS = {
-    "constituents": StructType.fromDDL(CONSTITUENTS_DDL),
-    "statement_cells": StructType.fromDDL(CELLS_DDL),
-    "profile_payloads": StructType.fromDDL(PROFILES_DDL),
-    "load_runs": StructType.fromDDL(LOAD_RUNS_DDL),
+    "constituents": schema_of(CONSTITUENTS_DDL),
+    "statement_cells": schema_of(CELLS_DDL),
+    "profile_payloads": schema_of(PROFILES_DDL),
+    "load_runs": schema_of(LOAD_RUNS_DDL),
 }
 
 # Load outcomes, in the order the incremental loads test them.
