@@ -23,19 +23,27 @@ FETCH_KEYS = ("fetch_id", "run_id", "symbol", "statement", "fetched_at")
 CELL_COLUMNS = (*FETCH_KEYS, "pos", "period", "item", "value")
 
 
-def by_fetch(cells: DataFrame) -> DataFrame:
-    """Project the cell columns and hash-partition them by fetch."""
-    return cells.select(*CELL_COLUMNS, "landed_at").repartition("fetch_id")
+def by_fetch(cells: DataFrame, *extra: str) -> DataFrame:
+    """Project the cell columns (plus ``extra``) and hash-partition them by fetch.
+
+    Branches of one plan that call this with the same columns get identical
+    shuffles, which Spark then runs once and reuses.
+    """
+    return cells.select(*CELL_COLUMNS, *extra).repartition("fetch_id")
 
 
 def cell_groups(cells: DataFrame) -> DataFrame:
-    """One row per (fetch, period, column name) of the non-empty cells.
+    """One row per (fetch, period, column name), from cells partitioned by fetch.
 
     Repeated rows count once. ``cells`` is the number of different cells that
     normalize to the same column (2 or more is a name collision); ``pos`` and
-    ``value`` (NaN made NULL) are those of the cell when there is one.
+    ``value`` (NaN made NULL) are those of the cell when there is one. A fetch
+    that came back empty keeps its one row, with a NULL column name.
+
+    Every per-fetch fact is derived from this one frame, so all branches of a
+    plan read the same shuffle and Spark runs it once.
     """
-    distinct = cells.where(F.col("item").isNotNull()).select(*CELL_COLUMNS).distinct()
+    distinct = cells.select(*CELL_COLUMNS).distinct()
     named = distinct.withColumn("column_name", column_name("item"))
     return named.groupBy(*FETCH_KEYS, "period", "column_name").agg(
         F.count(F.lit(1)).alias("cells"),
@@ -44,10 +52,15 @@ def cell_groups(cells: DataFrame) -> DataFrame:
     )
 
 
+def usable_cells(groups: DataFrame) -> DataFrame:
+    """Cell groups holding exactly one cell of a real line item."""
+    return groups.where(F.col("column_name").isNotNull() & (F.col("cells") == 1))
+
+
 def normalized_cells(cells: DataFrame) -> DataFrame:
     """Validated long cells: one row per (fetch, period, column name), with
     repeats removed, NaN made NULL and name collisions left out."""
-    groups = cell_groups(by_fetch(cells)).where(F.col("cells") == 1)
+    groups = usable_cells(cell_groups(by_fetch(cells)))
     return groups.select(
         "fetch_id", "run_id", "symbol", "statement", "fetched_at", "pos", "period",
         "column_name", "value",
@@ -57,52 +70,38 @@ def normalized_cells(cells: DataFrame) -> DataFrame:
 def cell_quarantine(cells: DataFrame) -> DataFrame:
     """Landings no load can use: fetches that came back empty, and
     (fetch, period, column) groups holding two or more different cells."""
-    part = by_fetch(cells)
-    empty = (
-        part.where(F.col("item").isNull())
-        .groupBy("fetch_id", "symbol", "statement")
-        .agg(F.lit(1).cast("bigint").alias("cells"))
-        .select(
-            "fetch_id", "symbol", "statement",
-            F.lit(None).cast("timestamp_ntz").alias("period"),
-            F.lit(None).cast("string").alias("column_name"),
-            F.lit("empty_payload").alias("reason"),
-            "cells",
-        )
-    )
-    collisions = cell_groups(part).where(F.col("cells") >= 2).select(
-        "fetch_id", "symbol", "statement", "period", "column_name",
-        F.lit("name_collision").alias("reason"), F.col("cells").cast("bigint").alias("cells"),
-    )
-    return empty.unionByName(collisions)
+    groups = cell_groups(by_fetch(cells))
+    empty = F.col("column_name").isNull()
+    bad = groups.where(empty | (F.col("cells") >= 2))
+    return bad.select(
+        "fetch_id", "symbol", "statement",
+        F.when(~empty, F.col("period")).alias("period"),
+        "column_name",
+        F.when(empty, F.lit("empty_payload")).otherwise(F.lit("name_collision")).alias("reason"),
+        F.when(empty, F.lit(1)).otherwise(F.col("cells")).cast("bigint").alias("cells"),
+    )
 
 
-def fetch_facts(cells: DataFrame) -> DataFrame:
-    """One row per fetch with what the loads need to know about it.
+def facts_of(groups: DataFrame) -> DataFrame:
+    """One row per fetch from its cell groups.
 
     ``empty``: the fetch returned nothing (a row with a NULL item) or two of
     its cells share a period and a column name. ``first_period``: the period
-    listed at position 0. ``landed_at``: its first landing.
+    listed at position 0. The groups are already partitioned by fetch, so
+    this needs no shuffle.
     """
-    part = by_fetch(cells)
-    per_fetch = part.groupBy(*FETCH_KEYS).agg(
-        F.max(F.col("item").isNull()).alias("_null_item"),
+    return groups.groupBy(*FETCH_KEYS).agg(
+        F.max(F.col("column_name").isNull() | (F.col("cells") >= 2)).alias("empty"),
         F.max(F.when(F.col("pos") == 0, F.col("period"))).alias("first_period"),
         F.max("period").alias("newest_period"),
-        F.min("landed_at").alias("landed_at"),
-    )
-    collided = (
-        cell_groups(part).where(F.col("cells") >= 2).select("fetch_id").distinct()
-        .withColumn("_collision", F.lit(True))
-    )
-    facts = per_fetch.join(collided, "fetch_id", "left")
-    return facts.select(
-        *FETCH_KEYS,
-        (F.col("_null_item") | F.coalesce(F.col("_collision"), F.lit(False))).alias("empty"),
-        "first_period", "newest_period", "landed_at",
     )
 
 
+def fetch_facts(cells: DataFrame) -> DataFrame:
+    """One row per fetch (see :func:`facts_of`) straight from landed cells."""
+    return facts_of(cell_groups(by_fetch(cells)))
+
+
 def newest_fetches(facts: DataFrame) -> DataFrame:
     """Per (statement, symbol), the fetch with the greatest fetched_at, then
     fetch_id, with the number of distinct fetches of the pair.
@@ -111,7 +110,7 @@ def newest_fetches(facts: DataFrame) -> DataFrame:
     over a struct keeps partial aggregation, so a ticker fetched far more often
     than others is reduced on each partition before the shuffle.
     """
-    order = F.struct("fetched_at", "fetch_id", "run_id", "empty", "first_period", "landed_at")
+    order = F.struct("fetched_at", "fetch_id", "run_id", "empty", "first_period")
     agg = facts.groupBy("statement", "symbol").agg(
         F.max(order).alias("_newest"), F.count(F.lit(1)).alias("fetches")
     )
@@ -123,7 +122,6 @@ def newest_fetches(facts: DataFrame) -> DataFrame:
         "fetches",
         F.col("_newest.empty").alias("empty"),
         F.col("_newest.first_period").alias("first_period"),
-        F.col("_newest.landed_at").alias("landed_at"),
     )
 
 
@@ -181,7 +179,7 @@ def conformed(cells: DataFrame, contract: StatementContract) -> DataFrame:
     as absent.
     """
     part = by_fetch(cells.where(F.col("statement") == contract.statement))
-    groups = cell_groups(part).where(F.col("cells") == 1)
+    groups = usable_cells(cell_groups(part))
     wide = pivot_contract(groups, contract, ["fetch_id", "symbol", "fetched_at", "period"])
     return wide.select(
         "fetch_id", "symbol", F.col("period").alias("last_updated"), *contract.columns,
@@ -191,7 +189,7 @@ def conformed(cells: DataFrame, contract: StatementContract) -> DataFrame:
 
 def transpose_statements(cells: DataFrame) -> DataFrame:
     """One row per (fetch, period) holding a map of all its normalized cells."""
-    groups = cell_groups(by_fetch(cells)).where(F.col("cells") == 1)
+    groups = usable_cells(cell_groups(by_fetch(cells)))
     return groups.groupBy("fetch_id", "symbol", "statement", "period").agg(
         F.max("pos").alias("pos"),
         F.map_from_entries(F.collect_list(F.struct("column_name", "value"))).alias("items"),
@@ -223,7 +221,7 @@ def line_item_catalog(cells: DataFrame) -> DataFrame:
 
 def contract_audit(cells: DataFrame) -> DataFrame:
     """Absent, NULL and zero values of each contract column over all fetched periods."""
-    groups = cell_groups(by_fetch(cells)).where(F.col("cells") == 1)
+    groups = usable_cells(cell_groups(by_fetch(cells)))
     periods = groups.groupBy("statement").agg(
         F.count_distinct("fetch_id", "period").alias("periods")
     )

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from fundlake.contracts import MISSING, SKIPPED, WRITTEN, StatementContract
 from fundlake.functions.columns import count_true
-from fundlake.operators.cells import by_fetch, cell_groups, fetch_facts, newest_fetches, pivot_contract
+from fundlake.operators.cells import (
+    by_fetch,
+    cell_groups,
+    facts_of,
+    newest_fetches,
+    pivot_contract,
+    usable_cells,
+)
 
 INCREMENTAL, BOOTSTRAP, BACKFILL = "incremental", "bootstrap", "backfill"
 
@@ -68,14 +75,9 @@ def load_status(
     )
 
 
-def statement_payloads(cells: DataFrame, contract: StatementContract) -> tuple[DataFrame, DataFrame]:
-    """Cell groups of one statement kind (partitioned by fetch) and the
-    newest fetch per ticker."""
-    kind = cells.where(F.col("statement") == contract.statement)
-    part = by_fetch(kind)
-    groups = cell_groups(part)
-    newest = newest_fetches(fetch_facts(kind))
-    return groups, newest
+def statement_groups(cells: DataFrame, contract: StatementContract) -> DataFrame:
+    """Cell groups of one statement kind, shuffled once by fetch."""
+    return cell_groups(by_fetch(cells.where(F.col("statement") == contract.statement)))
 
 
 def plan_load(
@@ -84,55 +86,67 @@ def plan_load(
     stored: DataFrame,
     contract: StatementContract,
     mode: str = INCREMENTAL,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """The classified load: one row per listed ticker with its status, plus
     the contract values of every row it writes.
 
     Incremental and bootstrap loads write the payload's first period;
     backfill writes every payload period newer than the mark (all of them when
-    the mark is NULL), for known tickers with a usable payload. Output columns:
-    ``status``, ``period``, ``mark``, ``fetch_id`` and the stored columns
-    (``symbol``, ``last_updated`` and the measures, NULL unless written).
+    the mark is NULL), for known tickers with a usable payload, and gives one
+    row per written period (or one status row for a ticker that wrote
+    nothing). Output columns: ``status``, ``mark``, ``fetch_id`` and the stored
+    columns (``symbol``, ``last_updated`` and the measures, NULL unless written).
+
+    The cells are shuffled once, by fetch. Per-fetch facts, the newest fetch
+    per ticker and the pivot of that fetch's cells all derive from the same
+    cell groups, and the pivot is keyed by fetch, so it meets the statuses in
+    one join instead of feeding back through them. Pass ``groups`` (from
+    :func:`statement_groups`, typically persisted) to share them with other plans.
     """
-    groups, newest = statement_payloads(cells, contract)
-    marks = high_water_marks(stored)
-    status = load_status(universe, newest, marks, BOOTSTRAP if mode == BOOTSTRAP else INCREMENTAL)
-    usable = groups.where(F.col("cells") == 1)
+    if groups is None:
+        groups = statement_groups(cells, contract)
+    newest = newest_fetches(facts_of(groups))
+    status = load_status(
+        universe, newest, high_water_marks(stored), BOOTSTRAP if mode == BOOTSTRAP else INCREMENTAL
+    )
+    usable = usable_cells(groups)
     if mode == BACKFILL:
-        candidates = status.where(
-            (F.col("known")) & F.col("fetch_id").isNotNull() & (F.col("status") != MISSING)
-        ).select("symbol", "fetch_id", "mark")
-        periods = usable.select("fetch_id", "period").distinct()
-        chosen = candidates.join(periods, "fetch_id").where(
-            F.col("mark").isNull() | (F.col("period") > F.col("mark"))
-        )
+        # Every period of each ticker's newest fetch.
+        picked = usable.join(newest.select("fetch_id"), "fetch_id", "left_semi")
     else:
-        chosen = status.where(F.col("status") == WRITTEN).select(
-            "symbol", "fetch_id", "mark", "period"
+        # Only the first listed period of each ticker's newest fetch.
+        picked = usable.join(
+            newest.select("fetch_id", F.col("first_period").alias("period")),
+            ["fetch_id", "period"], "left_semi",
         )
-    cells_of_chosen = usable.join(chosen.select("fetch_id", "period"), ["fetch_id", "period"], "left_semi")
-    wide = pivot_contract(cells_of_chosen, contract, ["fetch_id", "period"])
-    rows = chosen.join(wide, ["fetch_id", "period"], "left").select(
-        "symbol", "fetch_id", "period",
-        *contract.columns,
-    )
+    wide = pivot_contract(picked, contract, ["fetch_id", "period"]).withColumnRenamed("period", "row_period")
+    joined = status.drop("period").join(wide, "fetch_id", "left")
     if mode == BACKFILL:
-        wrote = rows.select("symbol").distinct().withColumn("_wrote", F.lit(True))
-        st = status.join(wrote, "symbol", "left").select(
-            "symbol",
+        eligible = F.col("known") & (F.col("status") != MISSING) & F.col("row_period").isNotNull()
+        newer = eligible & (F.col("mark").isNull() | (F.col("row_period") > F.col("mark")))
+        per_ticker = Window.partitionBy("symbol")
+        flagged = joined.withColumn("_write", F.coalesce(newer, F.lit(False)))
+        flagged = flagged.withColumn("_any", F.max("_write").over(per_ticker))
+        flagged = flagged.withColumn(
+            "_first", F.row_number().over(per_ticker.orderBy(F.col("row_period").asc_nulls_first())) == 1
+        )
+        flagged = flagged.withColumn(
+            "status",
             F.when(F.col("status") == MISSING, F.lit(MISSING))
-            .when(F.col("_wrote"), F.lit(WRITTEN))
-            .otherwise(F.lit(SKIPPED)).alias("status"),
-            "mark",
+            .when(F.col("_any"), F.lit(WRITTEN))
+            .otherwise(F.lit(SKIPPED)),
         )
-        out = st.join(rows, "symbol", "left")
+        # Each written row, plus one status row for a ticker that wrote nothing.
+        out = flagged.where(F.col("_write") | (~F.col("_any") & F.col("_first")))
+        write = F.col("_write")
     else:
-        out = status.select("symbol", "status", "mark").join(
-            rows.select("symbol", "fetch_id", "period", *contract.columns), "symbol", "left"
-        )
+        out = joined
+        write = F.col("status") == WRITTEN
+    measures = [F.when(write, F.col(c)).alias(c) for c in contract.columns]
     return out.select(
-        "status", "mark", "fetch_id",
-        "symbol", F.col("period").alias("last_updated"), *contract.columns,
+        "status", "mark", F.when(write, F.col("fetch_id")).alias("fetch_id"),
+        "symbol", F.when(write, F.col("row_period")).alias("last_updated"), *measures,
     )
 
 
@@ -172,8 +186,8 @@ def replay_plan(
     """
     kind = cells.where(F.col("statement") == contract.statement)
     kind = kind.join(runs.select("run_id"), "run_id", "left_semi")
-    facts = fetch_facts(kind)
-    per_run = newest_per_run(facts)
+    groups = cell_groups(by_fetch(kind))
+    per_run = newest_per_run(facts_of(groups))
     marks = high_water_marks(stored).select("symbol", "mark")
     ranked_runs = runs.select("run_id", *[F.col(c).alias(f"_o_{c}") for c in order if c != "run_id"])
     df = (
@@ -192,8 +206,9 @@ def replay_plan(
     chosen = df.where(write).select(
         "run_id", "symbol", "fetch_id", F.col("first_period").alias("period")
     )
-    groups = cell_groups(by_fetch(kind)).where(F.col("cells") == 1)
-    cells_of_chosen = groups.join(chosen.select("fetch_id", "period"), ["fetch_id", "period"], "left_semi")
+    cells_of_chosen = usable_cells(groups).join(
+        chosen.select("fetch_id", "period"), ["fetch_id", "period"], "left_semi"
+    )
     wide = pivot_contract(cells_of_chosen, contract, ["fetch_id", "period"])
     return chosen.join(wide, ["fetch_id", "period"], "left").select(
         "run_id", "symbol", F.col("period").alias("last_updated"), *contract.columns

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +54,22 @@ def run_statement_load(
     contract: StatementContract,
     mode: str = loading.INCREMENTAL,
 ) -> LoadOutcome:
-    """Append the rows one statement load writes to ``store`` and report."""
+    """Append the rows one statement load writes to ``store`` and report.
+
+    The shuffled cell groups feed three branches of the plan (per-fetch facts,
+    the newest fetch per ticker, the pivot of its cells); they are persisted
+    for this one job, memory first and spilling to disk, and released once
+    the classified rows are written. A lost executor's share is recomputed
+    from lineage.
+    """
     stored = store.read(contract.table)
-    classified = materialize(loading.plan_load(universe, cells, stored, contract, mode))
+    groups = loading.statement_groups(cells, contract).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        classified = materialize(
+            loading.plan_load(universe, cells, stored, contract, mode, groups=groups)
+        )
+    finally:
+        groups.unpersist()
     rows = loading.written_rows(classified, contract)
     store.append(rows, contract.table)
     return LoadOutcome(rows, classified, loading.load_report(classified))

@@ -43,16 +43,20 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), "fundlake", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the checkpoint folder
+    and read it back, cutting its lineage.
 
     Loads read the table they append to; materializing the classified rows
-    first keeps the report and the written rows from seeing the append.
+    first keeps the report and the written rows from seeing the append. A
+    written table (unlike an unpersisted ``checkpoint()``) computes the plan
+    only once, survives the loss of any executor, and gives the optimizer
+    real file sizes for the next join.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    path = scratch_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def conform_for_storage(df: DataFrame, schema: StructType) -> DataFrame:
