@@ -624,3 +624,7 @@ SELECT u.symbol,
         AS BIGINT) AS fetched_statements
 FROM universe u
 """
+
+# The streams' final results equal the batch ones over the whole tables.
+STREAM_CELL_DEDUPE_SQL = "SELECT DISTINCT * FROM statement_cells"
+STREAM_RUN_MONITOR_SQL = RUN_SUMMARY_SQL
