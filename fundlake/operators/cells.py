@@ -152,20 +152,19 @@ def pivot_contract(groups: DataFrame, contract: StatementContract, keys: Sequenc
     """Turn long cell groups into one row per ``keys`` with the contract's
     columns: the cell's value (NULL when NULL or NaN), 0.0 when absent.
 
-    Written as one conditional aggregate per column, which plans as a single
-    hash aggregate with fixed-width buffers. Items outside the contract never
-    match, so a period holding only such items still gives a row of zeros.
+    Each group of ``keys`` (one fetched period: a few dozen cells) collects
+    its contract cells into a map, and the columns are read from the map, so
+    absence (no key) and NULL (a key holding NULL) stay distinct. Items
+    outside the contract are dropped inside the collect, so a period holding
+    only such items still gives a row of zeros.
     """
-    aggs = []
-    for c in contract.columns:
-        hit = F.col("column_name") == c
-        aggs.append(count_true(hit).alias(f"_n_{c}"))
-        aggs.append(F.max(F.when(hit, F.col("value"))).alias(f"_v_{c}"))
-    wide = groups.groupBy(*keys).agg(*aggs)
-    return wide.select(
+    wanted = F.col("column_name").isin(list(contract.columns))
+    entry = F.when(wanted, F.struct("column_name", "value"))
+    maps = groups.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_cells"))
+    return maps.select(
         *keys,
         *[
-            F.when(F.col(f"_n_{c}") > 0, F.col(f"_v_{c}")).otherwise(F.lit(0.0)).alias(c)
+            F.when(F.map_contains_key("_cells", c), F.col("_cells")[c]).otherwise(F.lit(0.0)).alias(c)
             for c in contract.columns
         ],
     )
