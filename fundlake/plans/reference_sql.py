@@ -10,7 +10,7 @@ as they were before the load.
 
 from __future__ import annotations
 
-from fundlake.contracts import BALANCE, CASHFLOW, INCOME, StatementContract
+from fundlake.contracts import BALANCE, CASHFLOW, EQUITY_FIELDS, INCOME, StatementContract
 
 UNIVERSE = "SELECT DISTINCT replace(symbol, chr(10), '') AS symbol FROM constituents"
 
@@ -628,3 +628,99 @@ FROM universe u
 # The streams' final results equal the batch ones over the whole tables.
 STREAM_CELL_DEDUPE_SQL = "SELECT DISTINCT * FROM statement_cells"
 STREAM_RUN_MONITOR_SQL = RUN_SUMMARY_SQL
+
+
+def _profile_field(name: str, kind: str) -> str:
+    key = f"list_filter(keys, lambda k: lower(k) = '{name}')[1]"
+    text = f"json_extract_string(payload, '$.\"' || {key} || '\"')"
+    if kind == "string":
+        value, absent = text, "'0'"
+    elif kind == "bigint":
+        value, absent = f"TRY_CAST(TRY_CAST({text} AS DECIMAL(38, 6)) AS BIGINT)", "CAST(0 AS BIGINT)"
+    else:
+        value, absent = f"TRY_CAST({text} AS DOUBLE)", "0.0"
+    return f"CASE WHEN {key} IS NULL THEN {absent} ELSE {value} END AS {name}"
+
+
+SNAPSHOT_ROWS = f"""
+universe AS ({UNIVERSE}),
+runs AS (SELECT run_id, started_at FROM load_runs WHERE dataset = 'equity_info'),
+listed AS (
+    SELECT * FROM profile_payloads
+    WHERE symbol IN (SELECT symbol FROM universe) AND run_id IN (SELECT run_id FROM runs)),
+chosen AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, symbol
+        ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM listed) WHERE rn = 1),
+parsed AS (
+    SELECT *, CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS is_object
+    FROM chosen),
+objects AS (SELECT *, json_keys(payload) AS keys FROM parsed WHERE is_object),
+ok AS (SELECT * FROM objects WHERE len(keys) = len(list_distinct(list_transform(keys, lambda k: lower(k))))),
+snapshot AS (
+    SELECT o.run_id, o.symbol AS requested,
+        CASE WHEN list_filter(keys, lambda k: lower(k) = 'symbol')[1] IS NULL THEN o.symbol
+             ELSE json_extract_string(payload, '$."' || list_filter(keys, lambda k: lower(k) = 'symbol')[1] || '"')
+        END AS symbol,
+        r.started_at AS last_updated,
+        {", ".join(_profile_field(n, k) for n, k in EQUITY_FIELDS)}
+    FROM ok o JOIN runs r ON r.run_id = o.run_id)"""
+
+LOAD_EQUITY_INFO_SQL = f"""
+WITH {SNAPSHOT_ROWS}
+SELECT * EXCLUDE (run_id, requested) FROM snapshot
+"""
+
+STREAM_PROFILE_SNAPSHOTS_SQL = LOAD_EQUITY_INFO_SQL
+
+SNAPSHOT_REPORT_SQL = f"""
+WITH {SNAPSHOT_ROWS},
+bad AS (
+    SELECT DISTINCT fetch_id, run_id FROM profile_payloads p
+    WHERE NOT (CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END)
+       OR (CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
+                THEN len(json_keys(payload)) <> len(list_distinct(list_transform(json_keys(payload), lambda k: lower(k))))
+                ELSE false END))
+SELECT r.run_id, r.started_at,
+    CAST((SELECT count(*) FROM snapshot s WHERE s.run_id = r.run_id) AS BIGINT) AS submissions,
+    CAST((SELECT count(*) FROM bad b WHERE b.run_id = r.run_id) AS BIGINT) AS quarantined,
+    CAST((SELECT count(*) FROM universe) - (SELECT count(DISTINCT requested) FROM snapshot s
+        WHERE s.run_id = r.run_id) AS BIGINT) AS missing
+FROM runs r
+"""
+
+PROFILE_QUARANTINE_SQL = """
+WITH d AS (SELECT DISTINCT fetch_id, run_id, symbol, payload FROM profile_payloads),
+p AS (SELECT *, CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS is_object
+      FROM d)
+SELECT fetch_id, run_id, symbol, 'invalid_json' AS reason FROM p WHERE NOT is_object
+UNION ALL
+SELECT fetch_id, run_id, symbol, 'key_collision' FROM p
+WHERE is_object AND len(json_keys(payload)) <> len(list_distinct(list_transform(json_keys(payload), lambda k: lower(k))))
+"""
+
+REFRESH_ALL_SQL = f"""
+WITH {_cells(None)},
+universe AS ({UNIVERSE}),
+s AS ({_status_all()}),
+statements AS (
+    SELECT dataset,
+        CAST(count(*) FILTER (WHERE status = 'written') AS BIGINT) AS submissions,
+        CAST(count(*) FILTER (WHERE status = 'skipped') AS BIGINT) AS skipped,
+        CAST(count(*) FILTER (WHERE status = 'missing') AS BIGINT) AS missing
+    FROM s GROUP BY dataset),
+{SNAPSHOT_ROWS.replace("universe AS (" + UNIVERSE + "),", "", 1)}
+SELECT * FROM statements
+UNION ALL
+SELECT 'equity_info', CAST(count(*) AS BIGINT), CAST(0 AS BIGINT),
+    CAST((SELECT count(*) FROM universe) - count(DISTINCT requested) AS BIGINT)
+FROM snapshot
+"""
+
+TRANSPOSE_STATEMENTS_SQL = f"""
+WITH {_cells(None)},
+usable AS (SELECT g.*, f.symbol, f.statement FROM groups g JOIN fetches f ON f.fetch_id = g.fetch_id
+           WHERE g.n = 1 AND g.column_name IS NOT NULL)
+SELECT fetch_id, symbol, statement, max(pos) AS pos, period,
+    map_from_entries(list(struct_pack(k := column_name, v := value))) AS items
+FROM usable GROUP BY fetch_id, symbol, statement, period
+"""
