@@ -78,3 +78,17 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, **options: str) -
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load()
+
+
+def register_views(spark: SparkSession, root: str, fmt: str = "parquet") -> list[str]:
+    """Register every landing and stored table under ``root`` as a temporary
+    view with its fixed schema, so further models can be written in SQL
+    (``spark.sql("select ... from balance_sheet ...")``). Returns the names."""
+    names = []
+    for name in LANDING_SCHEMAS:
+        read_landing(spark, root, name, fmt).createOrReplaceTempView(name)
+        names.append(name)
+    for name in STORED_SCHEMAS:
+        read_stored(spark, root, name, fmt).createOrReplaceTempView(name)
+        names.append(name)
+    return names
