@@ -37,6 +37,7 @@ def schema_of(ddl: str) -> StructType:
         fields.append(StructField(name, _TYPES[kind], True))
     return StructType(fields)
 
+
 # Stored balance sheet measures, in stored order.
 BALANCE_COLUMNS = (
     "ordinary_shares_number", "share_issued", "total_debt", "tangible_book_value",
@@ -106,8 +107,6 @@ BALANCE = StatementContract("balance_sheet", "balance_sheet", BALANCE_COLUMNS)
 INCOME = StatementContract("income_sheet", "income_stmt", INCOME_COLUMNS)
 CASHFLOW = StatementContract("cashflow", "cashflow", CASHFLOW_COLUMNS)
 STATEMENTS = (BALANCE, INCOME, CASHFLOW)
-STATEMENT_BY_TABLE = {c.table: c for c in STATEMENTS}
-STATEMENT_BY_KIND = {c.statement: c for c in STATEMENTS}
 
 EQUITY_TABLE = "equity_info"
 EQUITY_DDL = "symbol string, last_updated timestamp_ntz, " + ", ".join(

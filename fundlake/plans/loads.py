@@ -226,11 +226,10 @@ def dedupe_history(store: TableStore, contract: StatementContract = BALANCE) ->
     """Rewrite a stored history without exact repeats, moving rows with no
     period to ``<table>_quarantine``. Returns the rewritten table."""
     stored = store.read(contract.table)
-    kept = materialize(stored.where(F.col("last_updated").isNotNull()).distinct())
     undated = materialize(stored.where(F.col("last_updated").isNull()))
     store.append(undated, f"{contract.table}_quarantine", contract.schema)
-    store.replace(kept, contract.table)
-    return kept
+    store.replace(stored.where(F.col("last_updated").isNotNull()).distinct(), contract.table)
+    return store.read(contract.table)
 
 
 def dedupe_balance_history(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:

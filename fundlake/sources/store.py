@@ -153,6 +153,3 @@ def new_store(spark: SparkSession, label: str) -> TableStore:
     """A fresh store under the checkpoint root for one job run."""
     return TableStore(spark, scratch_dir(spark, label))
 
-
-def unique_suffix() -> str:
-    return uuid.uuid4().hex[:12]
