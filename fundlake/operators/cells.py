@@ -110,7 +110,7 @@ def newest_fetches(facts: DataFrame) -> DataFrame:
     over a struct keeps partial aggregation, so a ticker fetched far more often
     than others is reduced on each partition before the shuffle.
     """
-    order = F.struct("fetched_at", "fetch_id", "run_id", "empty", "first_period")
+    order = F.struct("fetched_at", "fetch_id", "run_id", "empty", "first_period", "newest_period")
     agg = facts.groupBy("statement", "symbol").agg(
         F.max(order).alias("_newest"), F.count(F.lit(1)).alias("fetches")
     )
@@ -122,6 +122,7 @@ def newest_fetches(facts: DataFrame) -> DataFrame:
         "fetches",
         F.col("_newest.empty").alias("empty"),
         F.col("_newest.first_period").alias("first_period"),
+        F.col("_newest.newest_period").alias("newest_period"),
     )
 
 

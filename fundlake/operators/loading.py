@@ -87,6 +87,7 @@ def plan_load(
     contract: StatementContract,
     mode: str = INCREMENTAL,
     groups: DataFrame | None = None,
+    by: str = "position",
 ) -> DataFrame:
     """The classified load: one row per listed ticker with its status, plus
     the contract values of every row it writes.
@@ -103,10 +104,18 @@ def plan_load(
     cell groups, and the pivot is keyed by fetch, so it meets the statuses in
     one join instead of feeding back through them. Pass ``groups`` (from
     :func:`statement_groups`, typically persisted) to share them with other plans.
+
+    ``by="position"`` takes the period listed first, trusting the provider to
+    list newest first; ``by="date"`` takes the latest period of the payload,
+    so a payload listed oldest first still loads its newest quarter.
     """
     if groups is None:
         groups = statement_groups(cells, contract)
     newest = newest_fetches(facts_of(groups))
+    if by == "date":
+        newest = newest.withColumn("first_period", F.col("newest_period"))
+    elif by != "position":
+        raise ValueError(f"by must be 'position' or 'date', not {by!r}")
     status = load_status(
         universe, newest, high_water_marks(stored), BOOTSTRAP if mode == BOOTSTRAP else INCREMENTAL
     )

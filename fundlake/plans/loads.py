@@ -53,6 +53,7 @@ def run_statement_load(
     store: TableStore,
     contract: StatementContract,
     mode: str = loading.INCREMENTAL,
+    by: str = "position",
 ) -> LoadOutcome:
     """Append the rows one statement load writes to ``store`` and report.
 
@@ -66,7 +67,7 @@ def run_statement_load(
     groups = loading.statement_groups(cells, contract).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         classified = materialize(
-            loading.plan_load(universe, cells, stored, contract, mode, groups=groups)
+            loading.plan_load(universe, cells, stored, contract, mode, groups=groups, by=by)
         )
     finally:
         groups.unpersist()

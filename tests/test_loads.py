@@ -119,6 +119,14 @@ def test_backfill_writes_every_newer_period(case):
     assert not any(s in ("UNSEEN", "UNLISTED", "EMPTY") for s, _ in got)
 
 
+def test_by_date_loads_payloads_listed_oldest_first(case):
+    u, cells, store = case
+    out = loads.run_statement_load(u, cells, store, BALANCE, by="date")
+    assert _status(out)["OLDFIRST"] == "written"
+    rows = {r.symbol: r.last_updated for r in out.rows.collect()}
+    assert rows["OLDFIRST"] == D[9] and rows["NEWER"] == D[9]
+
+
 def test_store_holds_appended_rows(case):
     u, cells, store = case
     before = store.read(BALANCE.table).count()
