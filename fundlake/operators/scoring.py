@@ -273,3 +273,26 @@ def zone_changes(balance: DataFrame, income: DataFrame, equity: DataFrame) -> Da
     )
     out = prev.join(cur, "symbol").where(F.col("previous_rank") != F.col("current_rank"))
     return out.select("symbol", "previous_rank", "previous_z", "current_rank", "current_z")
+
+
+def altman_z_ttm(balance: DataFrame, income: DataFrame, equity: DataFrame) -> DataFrame:
+    """One score per company using trailing four-quarter EBIT and revenue.
+
+    Ratios c and e take the sums over the four quarters ending at the
+    company's newest period with a full trailing year (see
+    :func:`fundlake.operators.history.ttm_income`) instead of one quarter;
+    the balance sheet and market value are the newest, as in
+    :func:`altman_z_latest`. No positive filter; highest first, NULLs last.
+    """
+    from fundlake.operators.history import ttm_income
+
+    ttm = newest_per(ttm_income(income), ["symbol"], [F.col("last_updated").desc()]).select(
+        "symbol", F.col("last_updated").alias("ttm_period"),
+        F.col("ttm_ebit").alias("ebit"), F.col("ttm_revenue").alias("total_revenue"),
+    )
+    bal = newest_balance(balance).select("symbol", *BALANCE_MEASURES)
+    cur = latest_market(equity).select("symbol", "shortname", "marketcap", "last_updated")
+    scored = _score(bal.join(ttm, "symbol").join(cur, "symbol"))
+    return scored.select("symbol", "shortname", "alt_z", "altz_rank", "ttm_period", "last_updated").orderBy(
+        F.col("alt_z").desc_nulls_last()
+    )

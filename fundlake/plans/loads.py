@@ -118,6 +118,14 @@ def load_balance_sheet(spark: SparkSession, root: str) -> DataFrame:
     return load_statement(spark, root, BALANCE).rows
 
 
+def load_balance_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """As :func:`load_balance_sheet`, taking each payload's latest period
+    rather than the one listed first."""
+    store = stage_store(spark, root, [BALANCE.table], "load-balance-by-date")
+    universe = universe_of(read_constituents(spark, root))
+    return run_statement_load(universe, read_cells(spark, root), store, BALANCE, by="date").rows
+
+
 def load_income_sheet(spark: SparkSession, root: str) -> DataFrame:
     return load_statement(spark, root, INCOME).rows
 

@@ -724,3 +724,41 @@ SELECT fetch_id, symbol, statement, max(pos) AS pos, period,
     map_from_entries(list(struct_pack(k := column_name, v := value))) AS items
 FROM usable GROUP BY fetch_id, symbol, statement, period
 """
+
+ALTMAN_Z_TTM_SQL = f"""
+WITH p AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, last_updated
+            ORDER BY total_revenue DESC NULLS LAST, ebit DESC NULLS LAST, net_income DESC NULLS LAST) AS rn
+        FROM income_sheet WHERE last_updated IS NOT NULL) WHERE rn = 1),
+ttm_all AS (
+    SELECT a.symbol, a.last_updated AS ttm_period,
+        CASE WHEN count(b.total_revenue) = 4 THEN sum(b.total_revenue) END AS total_revenue,
+        CASE WHEN count(b.ebit) = 4 THEN sum(b.ebit) END AS ebit
+    FROM p a JOIN p b ON a.symbol = b.symbol AND b.last_updated <= a.last_updated
+        AND b.last_updated > a.last_updated - INTERVAL 12 MONTH
+    GROUP BY a.symbol, a.last_updated HAVING count(*) = 4),
+i AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ttm_period DESC) AS rn
+      FROM ttm_all) WHERE rn = 1),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY last_updated DESC,
+        working_capital DESC NULLS LAST, total_assets DESC NULLS LAST,
+        retained_earnings DESC NULLS LAST, current_liabilities DESC NULLS LAST) AS rn
+      FROM balance_sheet WHERE last_updated IS NOT NULL) WHERE rn = 1),
+e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol
+        ORDER BY marketcap DESC NULLS LAST, shortname DESC NULLS LAST) AS rn
+      FROM equity_info WHERE last_updated = (SELECT max(last_updated) FROM equity_info)) WHERE rn = 1),
+g AS (
+    SELECT b.symbol, e.shortname, i.ttm_period, e.last_updated,
+        {_ratio('b.working_capital', 'b.total_assets')} AS a,
+        {_ratio('b.retained_earnings', 'b.total_assets')} AS b,
+        {_ratio('i.ebit', 'b.total_assets')} AS c,
+        {_ratio('e.marketcap', 'b.current_liabilities')} AS d,
+        {_ratio('i.total_revenue', 'b.total_assets')} AS e
+    FROM b JOIN i ON b.symbol = i.symbol JOIN e ON b.symbol = e.symbol),
+z AS (SELECT symbol, shortname, {Z} AS alt_z, ttm_period, last_updated FROM g)
+SELECT symbol, shortname, alt_z, {ZONE} AS altz_rank, ttm_period, last_updated FROM z
+"""
+
+# The by-date load takes each fetch's latest period where the others take position 0.
+LOAD_BALANCE_BY_DATE_SQL = load_sql(BALANCE).replace(
+    "max(CASE WHEN pos = 0 THEN period END) AS first_period", "max(period) AS first_period"
+)

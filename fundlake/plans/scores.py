@@ -36,6 +36,11 @@ def altman_z_latest(spark: SparkSession, root: str) -> DataFrame:
     return scoring.altman_z_latest(*_inputs(spark, root))
 
 
+def altman_z_ttm(spark: SparkSession, root: str) -> DataFrame:
+    """One score per company with trailing four-quarter EBIT and revenue."""
+    return scoring.altman_z_ttm(*_inputs(spark, root))
+
+
 def score_drivers(spark: SparkSession, root: str) -> DataFrame:
     return scoring.score_drivers(*_inputs(spark, root))
 
