@@ -45,6 +45,8 @@ def load_status(
     payloads: DataFrame,
     marks: DataFrame,
     mode: str = INCREMENTAL,
+    payload_keys: tuple[str, ...] = ("symbol",),
+    mark_keys: tuple[str, ...] = ("symbol",),
 ) -> DataFrame:
     """Status of every listed ticker, tested in order:
 
@@ -55,10 +57,12 @@ def load_status(
 
     ``payloads`` has one row per ticker (the newest fetch, see
     :func:`newest_fetches`); ``marks`` comes from :func:`high_water_marks`.
+    To classify several statements at once, give ``universe`` extra key
+    columns and name them in ``payload_keys`` and ``mark_keys``.
     """
-    p = payloads.select("symbol", "fetch_id", "run_id", "empty", "first_period")
-    m = marks.select("symbol", "mark", F.lit(True).alias("_known"))
-    df = universe.join(p, "symbol", "left").join(m, "symbol", "left")
+    p = payloads.select(*payload_keys, "fetch_id", "run_id", "empty", "first_period")
+    m = marks.select(*mark_keys, "mark", F.lit(True).alias("_known"))
+    df = universe.join(p, list(payload_keys), "left").join(m, list(mark_keys), "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     no_payload = F.col("fetch_id").isNull() | F.coalesce(F.col("empty"), F.lit(False))
     missing = no_payload if mode == BOOTSTRAP else (no_payload | ~known)
@@ -69,8 +73,9 @@ def load_status(
         .otherwise(F.lit(WRITTEN))
     )
     period = F.when(~F.coalesce(F.col("empty"), F.lit(True)), F.col("first_period"))
+    extra = [c for c in universe.columns if c != "symbol"]
     return df.select(
-        "symbol", status.alias("status"), period.alias("period"), "mark",
+        *extra, "symbol", status.alias("status"), period.alias("period"), "mark",
         known.alias("known"), "fetch_id", "run_id",
     )
 

@@ -30,15 +30,26 @@ def high_water_marks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _statuses(spark: SparkSession, root: str) -> DataFrame:
-    universe = _universe(spark, root)
-    facts = fetch_facts(read_cells(spark, root))
-    newest = newest_fetches(facts)
-    frames = []
-    for c in STATEMENTS:
-        payloads = newest.where(F.col("statement") == c.statement)
-        marks = loading.high_water_marks(read_stored(spark, root, c.table))
-        frames.append(with_dataset(loading.load_status(universe, payloads, marks), c.table))
-    return union_all(frames)
+    """Status of every (statement table, listed ticker), in one pass over the
+    cells: the universe is fanned out to the three statement kinds and meets
+    the newest fetches of all kinds and the marks of all tables in two joins."""
+    kinds = F.array(*[
+        F.struct(F.lit(c.table).alias("dataset"), F.lit(c.statement).alias("statement"))
+        for c in STATEMENTS
+    ])
+    pairs = _universe(spark, root).select("symbol", F.explode(kinds).alias("k")).select(
+        "k.dataset", "k.statement", "symbol"
+    )
+    newest = newest_fetches(fetch_facts(read_cells(spark, root)))
+    marks = union_all([
+        with_dataset(loading.high_water_marks(read_stored(spark, root, c.table)), c.table)
+        for c in STATEMENTS
+    ])
+    status = loading.load_status(
+        pairs, newest, marks,
+        payload_keys=("statement", "symbol"), mark_keys=("dataset", "symbol"),
+    )
+    return status.drop("statement")
 
 
 def statement_load_status(spark: SparkSession, root: str) -> DataFrame:
