@@ -8,6 +8,11 @@ from datetime import datetime
 
 import duckdb
 
+def data(name: str) -> str:
+    """A scale folder (sf0.001, sf0.01, ...) or the odd-rows folder under TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 TABLES = (
     "constituents", "statement_cells", "profile_payloads", "load_runs",
     "balance_sheet", "income_sheet", "cashflow", "equity_info",

@@ -12,11 +12,6 @@ sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 
-def data(name: str) -> str:
-    """A scale folder (sf0.001, sf0.01, ...) or the odd-rows folder under TEST_DATA_DIR."""
-    return os.path.join(DATA_DIR, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

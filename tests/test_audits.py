@@ -7,7 +7,7 @@ import os
 from datetime import datetime
 
 import pytest
-from conftest import data
+from comparison import data
 from pyspark.sql import functions as F
 
 from fundlake.contracts import BALANCE, LANDING_SCHEMAS

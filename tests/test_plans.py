@@ -4,7 +4,7 @@ filters and column pruning reach the Parquet scan."""
 import os
 
 import pytest
-from conftest import data
+from comparison import data
 
 from fundlake.contracts import BALANCE
 from fundlake.operators import loading
