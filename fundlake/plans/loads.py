@@ -208,7 +208,10 @@ def replay_statement_runs(
     universe = universe_of(read_constituents(spark, root))
     runs = read_load_runs(spark, root).where(F.col("dataset") == contract.table)
     stored = store.read(contract.table)
-    rows = materialize(loading.replay_plan(universe, read_cells(spark, root), stored, contract, runs))
+    rows = materialize(
+        loading.replay_plan(universe, read_cells(spark, root), stored, contract, runs),
+        "replay", partition_by="run_id",
+    )
     order = runs.select("run_id", "started_at").orderBy("started_at", "run_id")
     appended = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("submissions"))
     report = runs.select("run_id", "started_at").join(appended, "run_id", "left").select(

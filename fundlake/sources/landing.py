@@ -13,15 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fundlake.contracts import LANDING_SCHEMAS, STORED_SCHEMAS
+from fundlake.sources.paths import exists
 
 
-def table_path(root: str, name: str, fmt: str = "parquet") -> str:
-    """Location of table ``name`` under ``root``: ``name.parquet`` when that
-    file or folder exists, else a folder called ``name``."""
+def table_path(root: str, name: str, fmt: str = "parquet", spark: SparkSession | None = None) -> str:
+    """Location of table ``name`` under ``root``: ``name.<fmt>`` when that
+    file or folder exists, else a folder called ``name``. With ``spark`` the
+    check goes through Hadoop's file system, so any URI works."""
     candidate = os.path.join(root, f"{name}.{fmt}")
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return os.path.join(root, name)
+    if spark is not None:
+        found = exists(spark, candidate)
+    else:
+        found = "://" in root or os.path.exists(candidate)
+    return candidate if found else os.path.join(root, name)
 
 
 def read_with_schema(
@@ -38,12 +42,12 @@ def read_with_schema(
 
 def read_landing(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One of constituents, statement_cells, profile_payloads, load_runs."""
-    return read_with_schema(spark, table_path(root, name, fmt), LANDING_SCHEMAS[name], fmt)
+    return read_with_schema(spark, table_path(root, name, fmt, spark), LANDING_SCHEMAS[name], fmt)
 
 
 def read_stored(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One of the four stored tables, with its contract schema."""
-    return read_with_schema(spark, table_path(root, name, fmt), STORED_SCHEMAS[name], fmt)
+    return read_with_schema(spark, table_path(root, name, fmt, spark), STORED_SCHEMAS[name], fmt)
 
 
 def read_constituents(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from fundlake.contracts import STORED_SCHEMAS
 from fundlake.sources.landing import read_with_schema, table_path
+from fundlake.sources.paths import exists
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,7 +44,7 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), "fundlake", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
+def materialize(df: DataFrame, label: str = "materialized", partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table under the checkpoint folder
     and read it back, cutting its lineage.
 
@@ -55,8 +56,12 @@ def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_dir(spark, label)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        # Later filters on this column read only the matching folders.
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def conform_for_storage(df: DataFrame, schema: StructType) -> DataFrame:
@@ -79,16 +84,10 @@ class TableStore:
         self.fmt = fmt
 
     def path(self, name: str) -> str:
-        return table_path(self.root, name, self.fmt)
+        return table_path(self.root, name, self.fmt, self.spark)
 
     def exists(self, name: str) -> bool:
-        p = self.path(name)
-        if "://" in p and not p.startswith("file:"):
-            jvm = self.spark.sparkContext._jvm
-            hpath = jvm.org.apache.hadoop.fs.Path(p)
-            fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-            return bool(fs.exists(hpath))
-        return os.path.exists(p.removeprefix("file:"))
+        return exists(self.spark, self.path(name))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The stored table with its contract schema; empty if it does not exist yet."""
