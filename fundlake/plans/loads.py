@@ -103,6 +103,7 @@ def load_statement(
     contract: StatementContract,
     mode: str = loading.INCREMENTAL,
     store: TableStore | None = None,
+    by: str = "position",
 ) -> LoadOutcome:
     """Run one statement load over the landings in ``root``.
 
@@ -110,7 +111,7 @@ def load_statement(
     """
     store = store or stage_store(spark, root, [contract.table], f"load-{contract.table}")
     universe = universe_of(read_constituents(spark, root))
-    return run_statement_load(universe, read_cells(spark, root), store, contract, mode)
+    return run_statement_load(universe, read_cells(spark, root), store, contract, mode, by)
 
 
 def load_balance_sheet(spark: SparkSession, root: str) -> DataFrame:
@@ -121,9 +122,7 @@ def load_balance_sheet(spark: SparkSession, root: str) -> DataFrame:
 def load_balance_by_date(spark: SparkSession, root: str) -> DataFrame:
     """As :func:`load_balance_sheet`, taking each payload's latest period
     rather than the one listed first."""
-    store = stage_store(spark, root, [BALANCE.table], "load-balance-by-date")
-    universe = universe_of(read_constituents(spark, root))
-    return run_statement_load(universe, read_cells(spark, root), store, BALANCE, by="date").rows
+    return load_statement(spark, root, BALANCE, by="date").rows
 
 
 def load_income_sheet(spark: SparkSession, root: str) -> DataFrame:
