@@ -26,6 +26,7 @@ from fundlake.contracts import (
     StatementContract,
 )
 from fundlake.operators import loading, profiles
+from fundlake.operators.cells import by_fetch, cell_groups
 from fundlake.operators.common import union_all
 from fundlake.operators.universe import universe as universe_of
 from fundlake.sources.landing import (
@@ -54,6 +55,7 @@ def run_statement_load(
     contract: StatementContract,
     mode: str = loading.INCREMENTAL,
     by: str = "position",
+    groups: DataFrame | None = None,
 ) -> LoadOutcome:
     """Append the rows one statement load writes to ``store`` and report.
 
@@ -61,16 +63,20 @@ def run_statement_load(
     the newest fetch per ticker, the pivot of its cells); they are persisted
     for this one job, memory first and spilling to disk, and released once
     the classified rows are written. A lost executor's share is recomputed
-    from lineage.
+    from lineage. A caller running several loads can pass ``groups`` it has
+    persisted itself (see :func:`refresh_all`).
     """
     stored = store.read(contract.table)
-    groups = loading.statement_groups(cells, contract).persist(StorageLevel.MEMORY_AND_DISK)
+    own = groups is None
+    if own:
+        groups = loading.statement_groups(cells, contract).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         classified = materialize(
             loading.plan_load(universe, cells, stored, contract, mode, groups=groups, by=by)
         )
     finally:
-        groups.unpersist()
+        if own:
+            groups.unpersist()
     rows = loading.written_rows(classified, contract)
     store.append(rows, contract.table)
     return LoadOutcome(rows, classified, loading.load_report(classified))
@@ -176,10 +182,17 @@ def refresh_all(spark: SparkSession, root: str, store: TableStore | None = None)
     store = store or stage_store(spark, root, tables, "refresh")
     universe = materialize(universe_of(read_constituents(spark, root)))
     cells = read_cells(spark, root)
+    # One shuffle of the cells serves all three loads: each takes its
+    # statement's slice of the persisted, fetch-partitioned groups.
+    groups = cell_groups(by_fetch(cells)).persist(StorageLevel.MEMORY_AND_DISK)
     reports = []
-    for contract in STATEMENTS:
-        out = run_statement_load(universe, cells, store, contract)
-        reports.append(out.report.select(F.lit(contract.table).alias("dataset"), "*"))
+    try:
+        for contract in STATEMENTS:
+            mine = groups.where(F.col("statement") == contract.statement)
+            out = run_statement_load(universe, cells, store, contract, groups=mine)
+            reports.append(out.report.select(F.lit(contract.table).alias("dataset"), "*"))
+    finally:
+        groups.unpersist()
     snap = run_snapshot_load(universe, read_profiles(spark, root), read_load_runs(spark, root), store)
     listed = universe.agg(F.count(F.lit(1))).scalar()
     equity = snap.classified.agg(
