@@ -762,3 +762,107 @@ SELECT symbol, shortname, alt_z, {ZONE} AS altz_rank, ttm_period, last_updated F
 LOAD_BALANCE_BY_DATE_SQL = load_sql(BALANCE).replace(
     "max(CASE WHEN pos = 0 THEN period END) AS first_period", "max(period) AS first_period"
 )
+
+VALID_PROFILES = """
+d AS (SELECT DISTINCT fetch_id, run_id, symbol, payload FROM profile_payloads),
+obj AS (
+    SELECT * FROM d
+    WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END),
+ok AS (
+    SELECT * FROM obj
+    WHERE len(json_keys(payload)) = len(list_distinct(list_transform(json_keys(payload), lambda k: lower(k)))))"""
+
+FLATTEN_PROFILES_SQL = f"""
+WITH {VALID_PROFILES},
+t AS (SELECT ok.fetch_id, ok.symbol, ok.payload, j.* FROM ok, json_tree(ok.payload) AS j)
+SELECT fetch_id, symbol, lower(substr(fullkey, 3)) AS key,
+    CASE WHEN type = 'NULL' THEN CAST(NULL AS VARCHAR)
+         WHEN type = 'VARCHAR' THEN CAST(json_extract_string(payload, fullkey) AS VARCHAR)
+         WHEN type = 'ARRAY' THEN CAST(value AS VARCHAR)
+         ELSE CAST(atom AS VARCHAR) END AS value
+FROM t
+WHERE type <> 'OBJECT' AND fullkey <> '$' AND NOT contains(path, '[')
+"""
+
+PROFILE_CONTRACT_AUDIT_SQL = f"""
+WITH d AS (SELECT DISTINCT fetch_id, payload FROM profile_payloads),
+obj AS (
+    SELECT * FROM d
+    WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END),
+fields(field) AS (VALUES {", ".join(f"('{n}')" for n, _ in EQUITY_FIELDS)}),
+entries AS (
+    SELECT o.fetch_id, k AS key, lower(k) AS field,
+        json_type(o.payload, '$."' || k || '"') = 'NULL' AS is_null
+    FROM obj o, unnest(json_keys(o.payload)) AS u(k)),
+spellings AS (SELECT field, key, count(*) AS n FROM entries GROUP BY field, key),
+common AS (SELECT field, arg_max(key, (n, key)) AS common_key FROM spellings GROUP BY field),
+per_doc AS (
+    SELECT e.field, e.fetch_id, bool_or(e.is_null) AS is_null, bool_or(e.key <> c.common_key) AS recased
+    FROM entries e JOIN common c ON c.field = e.field GROUP BY e.field, e.fetch_id)
+SELECT f.field, CAST((SELECT count(*) FROM obj) AS BIGINT) AS payloads,
+    CAST((SELECT count(*) FROM obj) - count(p.fetch_id) AS BIGINT) AS absent,
+    CAST(count(*) FILTER (WHERE p.is_null) AS BIGINT) AS nulls,
+    CAST(count(*) FILTER (WHERE p.recased) AS BIGINT) AS recased
+FROM fields f LEFT JOIN per_doc p ON p.field = f.field
+GROUP BY f.field
+"""
+
+
+def replay_sql(contract: StatementContract) -> str:
+    """Rows a replay of every load run appends: a run writes a known listed
+    ticker's first period when it is after both the stored mark and every
+    first period written or seen (usable) in earlier runs."""
+    cols = ", ".join(contract.columns)
+    return f"""
+WITH runs AS (SELECT run_id, started_at FROM load_runs WHERE dataset = '{contract.table}'),
+{_cells(contract.statement).replace("FROM statement_cells WHERE", "FROM statement_cells WHERE run_id IN (SELECT run_id FROM runs) AND", 1)},
+universe AS ({UNIVERSE}),
+marks AS (SELECT symbol, max(last_updated) AS mark FROM {contract.table} GROUP BY symbol),
+per_run AS (
+    SELECT * FROM (SELECT f.*, row_number() OVER (PARTITION BY f.run_id, f.symbol
+        ORDER BY f.fetched_at DESC, f.fetch_id DESC) AS rn FROM facts f) WHERE rn = 1),
+seq AS (
+    SELECT p.*, r.started_at, m.mark,
+        max(CASE WHEN NOT p.empty THEN p.first_period END) OVER (PARTITION BY p.symbol
+            ORDER BY r.started_at, p.run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+    FROM per_run p JOIN runs r ON r.run_id = p.run_id JOIN marks m ON m.symbol = p.symbol
+    WHERE p.symbol IN (SELECT symbol FROM universe)),
+chosen AS (
+    SELECT run_id, symbol, fetch_id, first_period AS period FROM seq
+    WHERE NOT empty AND (greatest(mark, earlier) IS NULL OR first_period > greatest(mark, earlier))),
+wide AS (
+    SELECT c.run_id, c.symbol, c.period AS last_updated,
+    {_pivot(contract.columns)}
+    FROM chosen c LEFT JOIN groups g ON g.fetch_id = c.fetch_id AND g.period = c.period AND g.n = 1
+    GROUP BY c.run_id, c.symbol, c.fetch_id, c.period)
+SELECT run_id, symbol, last_updated, {cols} FROM wide
+"""
+
+
+REPLAY_BALANCE_RUNS_SQL = replay_sql(BALANCE)
+REPLAY_INCOME_RUNS_SQL = replay_sql(INCOME)
+REPLAY_CASHFLOW_RUNS_SQL = replay_sql(CASHFLOW)
+
+STREAM_BALANCE_LOAD_SQL = f"""
+WITH {_cells(BALANCE.statement)},
+universe AS ({UNIVERSE}),
+marks AS (SELECT symbol, max(last_updated) AS mark FROM balance_sheet GROUP BY symbol),
+landed AS (SELECT fetch_id, min(landed_at) AS first_landing FROM statement_cells GROUP BY fetch_id),
+usable AS (
+    SELECT f.fetch_id, f.symbol, f.first_period, l.first_landing, m.mark FROM facts f
+    JOIN landed l ON l.fetch_id = f.fetch_id JOIN marks m ON m.symbol = f.symbol
+    WHERE NOT f.empty AND f.first_period IS NOT NULL AND f.symbol IN (SELECT symbol FROM universe)),
+seq AS (
+    SELECT *, max(first_period) OVER (PARTITION BY symbol ORDER BY first_landing, fetch_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+    FROM usable),
+chosen AS (
+    SELECT symbol, fetch_id, first_period AS period FROM seq
+    WHERE greatest(mark, earlier) IS NULL OR first_period > greatest(mark, earlier)),
+wide AS (
+    SELECT c.fetch_id, c.symbol, c.period AS last_updated,
+    {_pivot(BALANCE.columns)}
+    FROM chosen c LEFT JOIN groups g ON g.fetch_id = c.fetch_id AND g.period = c.period AND g.n = 1
+    GROUP BY c.fetch_id, c.symbol, c.period)
+SELECT fetch_id, symbol, last_updated, {", ".join(BALANCE.columns)} FROM wide
+"""
