@@ -148,6 +148,41 @@ class JdbcStore:
         writer.save()
 
 
+class CatalogStore:
+    """The same append-only store over tables in the session catalog (a Hive
+    metastore or Spark's own), read with ``spark.table`` and appended with
+    ``saveAsTable``."""
+
+    def __init__(self, spark: SparkSession, database: str | None = None):
+        self.spark = spark
+        self.database = database or spark.catalog.currentDatabase()
+
+    def name(self, table: str) -> str:
+        """Always qualified, so a temporary view of the same name cannot shadow it."""
+        return f"{self.database}.{table}"
+
+    def exists(self, table: str) -> bool:
+        return bool(self.spark.catalog.tableExists(self.name(table)))
+
+    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+        schema = schema or STORED_SCHEMAS[table]
+        if not self.exists(table):
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.table(self.name(table))
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def append(self, df: DataFrame, table: str, schema: StructType | None = None) -> None:
+        schema = schema or STORED_SCHEMAS[table]
+        conform_for_storage(df, schema).write.mode("append").format("parquet").saveAsTable(self.name(table))
+
+    def replace(self, df: DataFrame, table: str, schema: StructType | None = None) -> None:
+        """Rewrite a table from rows that may have been read from it
+        (materialized first, as in :meth:`TableStore.replace`)."""
+        schema = schema or STORED_SCHEMAS[table]
+        rows = materialize(conform_for_storage(df, schema))
+        rows.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
+
+
 def new_store(spark: SparkSession, label: str) -> TableStore:
     """A fresh store under the checkpoint root for one job run."""
     return TableStore(spark, scratch_dir(spark, label))

@@ -10,7 +10,7 @@ from pyspark.sql import Row
 from fundlake.contracts import BALANCE, LANDING_SCHEMAS
 from fundlake.operators.universe import universe
 from fundlake.sources.landing import read_constituents, read_profiles, register_views
-from fundlake.sources.store import TableStore
+from fundlake.sources.store import CatalogStore, TableStore
 
 
 def test_csv_constituents_keep_newlines_inside_symbols(spark):
@@ -60,3 +60,26 @@ def test_sql_over_registered_views(spark):
     register_views(spark, root)
     got = spark.sql("SELECT symbol, total_assets / working_capital AS r FROM balance_sheet").collect()
     assert [(r.symbol, r.r) for r in got] == [("AAA", 1.0)]
+
+
+def test_catalog_store_round_trip_and_load(spark):
+    store = CatalogStore(spark)
+    assert store.read(BALANCE.table).count() == 0
+    values = [2.0] * len(BALANCE.columns)
+    rows = spark.createDataFrame([("AAA", datetime(2023, 6, 30), *values)], BALANCE.schema)
+    store.append(rows, BALANCE.table)
+    assert store.read(BALANCE.table).schema == BALANCE.schema
+    # A load appends to catalog tables exactly as to files.
+    at = datetime(2024, 1, 2)
+    cells = spark.createDataFrame(
+        [(1, 1, "AAA", "balance_sheet", at, at, 0, datetime(2023, 9, 30), "Total Assets", 5.0)],
+        LANDING_SCHEMAS["statement_cells"],
+    )
+    u = spark.createDataFrame([("AAA",)], "symbol string")
+    from fundlake.plans.loads import run_statement_load
+
+    out = run_statement_load(u, cells, store, BALANCE)
+    assert [(r.symbol, r.total_assets) for r in out.rows.collect()] == [("AAA", 5.0)]
+    assert store.read(BALANCE.table).count() == 2
+    again = run_statement_load(u, cells, store, BALANCE)
+    assert again.rows.count() == 0
