@@ -51,10 +51,8 @@ def stale_marks(universe: DataFrame, stored: DataFrame, as_of, max_age_days: int
     )
     cutoff = as_of - F.make_dt_interval(days=F.lit(max_age_days))
     stale = marks.where(F.col("mark").isNull() | (F.col("mark") < cutoff))
-    days = F.floor(
-        (F.unix_micros(as_of.cast("timestamp")) - F.unix_micros(F.col("mark").cast("timestamp")))
-        / F.lit(86_400_000_000)
-    ).cast("bigint")
+    # Zone-less arithmetic: the answer does not depend on the session time zone.
+    days = F.floor(F.timestamp_diff("MICROSECOND", F.col("mark"), as_of) / F.lit(86_400_000_000)).cast("bigint")
     return stale.select("symbol", "mark", days.alias("days_old"))
 
 
