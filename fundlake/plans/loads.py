@@ -11,6 +11,7 @@ are then skipped.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from fundlake.contracts import (
     EQUITY_COLUMNS,
     EQUITY_TABLE,
     INCOME,
+    LANDING_SCHEMAS,
     STATEMENTS,
     StatementContract,
 )
@@ -93,6 +95,18 @@ def run_snapshot_load(
     return LoadOutcome(rows, rows_with_keys, report)
 
 
+def load_snapshot_now(
+    universe: DataFrame, payloads: DataFrame, store: TableStore, run_ts: datetime | None = None
+) -> LoadOutcome:
+    """Snapshot load for one ad-hoc run with no load-run records: every listed
+    ticker's newest payload, all stamped with one time read once on the
+    driver (``current_timestamp()`` would differ between the plans of one run)."""
+    stamp = run_ts or datetime.now()
+    spark = payloads.sparkSession
+    runs = spark.createDataFrame([(0, "equity_info", stamp, stamp, "complete")], LANDING_SCHEMAS["load_runs"])
+    return run_snapshot_load(universe, payloads.withColumn("run_id", F.lit(0).cast("bigint")), runs, store)
+
+
 def stage_store(spark: SparkSession, root: str, tables: list[str], label: str) -> TableStore:
     """A writable store for a trial run: a new folder under the checkpoint
     root holding copies of ``tables`` from ``root``. Production runs pass

@@ -206,3 +206,17 @@ def test_snapshot_load_fills_and_types(spark):
     assert store.read(EQUITY_TABLE).count() == 4
     report = {r.run_id: r for r in out.report.collect()}
     assert report[10].submissions == 3 and report[10].quarantined == 2 and report[10].missing == 2
+
+
+def test_ad_hoc_snapshot_stamps_one_time(spark):
+    payloads = _profiles(spark, [
+        (10, "AAA", json.dumps({"symbol": "AAA", "marketCap": 1})),
+        (20, "AAA", json.dumps({"symbol": "AAA", "marketCap": 2})),
+        (20, "BBB", json.dumps({"marketCap": 3})),
+    ])
+    u = spark.createDataFrame([("AAA",), ("BBB",)], "symbol string")
+    when = datetime(2024, 5, 1, 9)
+    out = loads.load_snapshot_now(u, payloads, new_store(spark, "test-now"), when)
+    rows = {r.symbol: r for r in out.rows.collect()}
+    assert set(rows) == {"AAA", "BBB"} and {r.last_updated for r in rows.values()} == {when}
+    assert rows["AAA"].marketcap == 2
