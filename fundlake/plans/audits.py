@@ -68,6 +68,7 @@ def load_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unseen_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Listed tickers with no stored history in each statement table."""
     universe = _universe(spark, root)
     return union_all([
         with_dataset(loading.unseen_symbols(universe, read_stored(spark, root, c.table)), c.table)
@@ -76,6 +77,7 @@ def unseen_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_statement_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Stored (symbol, period) keys written more than once, with row and version counts."""
     return union_all([
         with_dataset(history.duplicate_keys(read_stored(spark, root, c.table)), c.table)
         for c in STATEMENTS
@@ -83,6 +85,7 @@ def duplicate_statement_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def period_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Missing quarters between consecutive stored periods of each ticker and table."""
     return union_all([
         with_dataset(history.period_gaps(read_stored(spark, root, c.table)), c.table)
         for c in STATEMENTS
@@ -101,6 +104,7 @@ def stale_statements(spark: SparkSession, root: str, max_age_days: int = 200) ->
 
 
 def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows of tickers no longer listed, per table."""
     universe = _universe(spark, root)
     tables = [c.table for c in STATEMENTS] + [EQUITY_TABLE]
     return union_all([
@@ -109,14 +113,17 @@ def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Listed tickers missing from the newest snapshot run, with when they were last seen."""
     return history.snapshot_gaps(_universe(spark, root), read_stored(spark, root, EQUITY_TABLE))
 
 
 def market_cap_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Relative change in market value between the two newest snapshot times."""
     return history.market_cap_changes(read_stored(spark, root, EQUITY_TABLE))
 
 
 def ttm_income(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing four-quarter revenue, EBIT and net income per ticker and period."""
     return history.ttm_income(read_stored(spark, root, "income_sheet"))
 
 

@@ -146,10 +146,12 @@ def load_balance_by_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_income_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the incremental income statement load appends."""
     return load_statement(spark, root, INCOME).rows
 
 
 def load_cashflow(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the incremental cash flow load appends."""
     return load_statement(spark, root, CASHFLOW).rows
 
 
@@ -159,10 +161,12 @@ def load_balance_bootstrap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_income_bootstrap(spark: SparkSession, root: str) -> DataFrame:
+    """Income load that also writes tickers with no stored history."""
     return load_statement(spark, root, INCOME, loading.BOOTSTRAP).rows
 
 
 def load_cashflow_bootstrap(spark: SparkSession, root: str) -> DataFrame:
+    """Cash flow load that also writes tickers with no stored history."""
     return load_statement(spark, root, CASHFLOW, loading.BOOTSTRAP).rows
 
 
@@ -172,10 +176,12 @@ def load_balance_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_income_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Income load that appends every payload period after the mark."""
     return load_statement(spark, root, INCOME, loading.BACKFILL).rows
 
 
 def load_cashflow_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Cash flow load that appends every payload period after the mark."""
     return load_statement(spark, root, CASHFLOW, loading.BACKFILL).rows
 
 
@@ -249,14 +255,17 @@ def replay_statement_runs(
 
 
 def replay_balance_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Rows each balance sheet load run appends when all runs are replayed in time order."""
     return replay_statement_runs(spark, root, BALANCE).rows
 
 
 def replay_income_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Rows each income load run appends when all runs are replayed in time order."""
     return replay_statement_runs(spark, root, INCOME).rows
 
 
 def replay_cashflow_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Rows each cash flow load run appends when all runs are replayed in time order."""
     return replay_statement_runs(spark, root, CASHFLOW).rows
 
 
@@ -271,6 +280,7 @@ def dedupe_history(store: TableStore, contract: StatementContract = BALANCE) ->
 
 
 def dedupe_balance_history(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """The balance sheet history rewritten without exact repeats; undated rows set aside."""
     store = store or stage_store(spark, root, [BALANCE.table], "dedupe-balance")
     return dedupe_history(store, BALANCE)
 
@@ -301,5 +311,6 @@ def upsert_restatements(
 
 
 def upsert_balance_restatements(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """The balance sheet history with every fetched period's newest values merged in."""
     store = store or stage_store(spark, root, [BALANCE.table], "upsert-balance")
     return upsert_restatements(read_cells(spark, root), store, BALANCE)

@@ -42,40 +42,50 @@ def altman_z_ttm(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """The five weighted terms (working capital, retained earnings, EBIT, market value, sales) behind each company's latest score."""
     return scoring.score_drivers(*_inputs(spark, root))
 
 
 def sector_zone_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Companies per (sector, zone) among the positive latest scores."""
     return scoring.sector_zone_counts(*_inputs(spark, root))
 
 
 def top_scores_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest latest scores in each sector, ties by symbol."""
     return scoring.top_scores_by_sector(*_inputs(spark, root))
 
 
 def sector_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of latest scores per sector."""
     return scoring.sector_score_quantiles(*_inputs(spark, root))
 
 
 def altman_z_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Each company's score at every snapshot time, from statements dated on or before it."""
     return scoring.altman_z_by_snapshot(*_inputs(spark, root))
 
 
 def zone_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Companies whose zone differs between the two newest snapshot times."""
     return scoring.zone_changes(*_inputs(spark, root))
 
 
 def balance_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct balance-sheet value versions per ticker, each with its newest date."""
     return scoring.balance_versions(read_stored(spark, root, "balance_sheet"))
 
 
 def income_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct income value versions per ticker, each with its newest date."""
     return scoring.income_versions(read_stored(spark, root, "income_sheet"))
 
 
 def equity_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (shortname, marketcap) versions per ticker, each with its newest date."""
     return scoring.equity_versions(read_stored(spark, root, "equity_info"))
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the newest snapshot run, all columns, repeats kept."""
     return scoring.latest_snapshot(read_stored(spark, root, "equity_info"))
