@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlake.contracts import StatementContract
 from fundlake.functions.columns import month_number
 from fundlake.operators.common import desc_nulls_last, newest_per, table_max
 
@@ -120,32 +119,48 @@ def ttm_income(income: DataFrame) -> DataFrame:
     )
 
 
-def restatements(stored: DataFrame, fetched: DataFrame, contract: StatementContract) -> DataFrame:
-    """Stored values that differ from the newest fetch of the same period.
-
-    ``fetched`` holds conformed rows (fetch_id, fetched_at, symbol,
-    last_updated and the measures). Only keys with exactly one distinct stored
-    row are compared; NULL differs from any number. The two sides are joined
-    as wide rows and only then unpivoted, so the join sees one row per key.
+def restatements_long(stored_tables: dict, groups: DataFrame) -> DataFrame:
+    """Stored values that differ from the newest fetch of the same period,
+    for several statement tables in one pass over the cells.
+
+    ``stored_tables`` maps a contract to its stored history; ``groups`` are
+    usable cell groups (one row per fetch, period and column name, see
+    :func:`fundlake.operators.cells.usable_cells`) of all statement kinds.
+    Per (statement, symbol, period) only the cells of the fetch with the
+    greatest fetched_at, then fetch_id, are kept: ``dense_rank() = 1``, which
+    Spark trims on each partition before the shuffle, so a ticker fetched far
+    more often than others stays bounded. Those cells become one small map per
+    period; each stored key with exactly one distinct row is unpivoted and its
+    values looked up in the map, a missing cell reading as 0.0 as it would
+    when conformed. The cells are consumed by one chain, so they are scanned
+    and shuffled once.
     """
-    newest = newest_per(
-        fetched, ["symbol", "last_updated"], [F.col("fetched_at").desc(), F.col("fetch_id").desc()]
+    w = Window.partitionBy("statement", "symbol", "period").orderBy(
+        F.col("fetched_at").desc(), F.col("fetch_id").desc()
+    )
+    newest = groups.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") == 1)
+    maps = newest.groupBy("statement", "symbol", "period").agg(
+        F.map_from_entries(F.collect_list(F.struct("column_name", "value"))).alias("_cells")
+    )
+    longs = []
+    for contract, stored in stored_tables.items():
+        distinct = stored.where(F.col("last_updated").isNotNull()).distinct()
+        per_key = Window.partitionBy("symbol", "last_updated")
+        single = distinct.withColumn("_v", F.count(F.lit(1)).over(per_key)).where(F.col("_v") == 1)
+        pairs = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("stored_value")) for c in contract.columns
+        ])
+        longs.append(single.select(
+            F.lit(contract.table).alias("dataset"), F.lit(contract.statement).alias("statement"),
+            "symbol", F.col("last_updated").alias("period"), F.explode(pairs).alias("p"),
+        ).select("dataset", "statement", "symbol", "period", "p.column_name", "p.stored_value"))
+    stored_long = longs[0]
+    for other in longs[1:]:
+        stored_long = stored_long.unionByName(other)
+    keyed = stored_long.join(maps, ["statement", "symbol", "period"])
+    fetched = F.when(F.map_contains_key("_cells", F.col("column_name")), F.col("_cells")[F.col("column_name")])
+    out = keyed.select(
+        "dataset", "symbol", "period", "column_name", "stored_value",
+        fetched.otherwise(F.lit(0.0)).alias("fetched_value"),
     )
-    distinct = stored.where(F.col("last_updated").isNotNull()).distinct()
-    w = Window.partitionBy("symbol", "last_updated")
-    single = distinct.withColumn("_v", F.count(F.lit(1)).over(w)).where(F.col("_v") == 1)
-    measures = list(contract.columns)
-    left = single.select("symbol", "last_updated", *[F.col(c).alias(f"_s_{c}") for c in measures])
-    right = newest.select("symbol", "last_updated", *[F.col(c).alias(f"_f_{c}") for c in measures])
-    pairs = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"_s_{c}").alias("stored_value"),
-            F.col(f"_f_{c}").alias("fetched_value"),
-        )
-        for c in measures
-    ])
-    joined = left.join(right, ["symbol", "last_updated"])
-    long = joined.select("symbol", F.col("last_updated").alias("period"), F.explode(pairs).alias("p"))
-    out = long.select("symbol", "period", "p.column_name", "p.stored_value", "p.fetched_value")
     return out.where(~F.col("stored_value").eqNullSafe(F.col("fetched_value")))

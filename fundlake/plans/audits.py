@@ -128,16 +128,13 @@ def ttm_income(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restatement_report(spark: SparkSession, root: str) -> DataFrame:
-    """Stored values that differ from the newest fetch of the same period."""
-    from fundlake.operators.cells import conformed
+    """Stored values that differ from the newest fetch of the same period,
+    for all three statement tables from one pass over the cells."""
+    from fundlake.operators.cells import by_fetch, cell_groups, usable_cells
 
-    cells = read_cells(spark, root)
-    return union_all([
-        with_dataset(
-            history.restatements(read_stored(spark, root, c.table), conformed(cells, c), c), c.table
-        )
-        for c in STATEMENTS
-    ])
+    groups = usable_cells(cell_groups(by_fetch(read_cells(spark, root))))
+    stored = {c: read_stored(spark, root, c.table) for c in STATEMENTS}
+    return history.restatements_long(stored, groups)
 
 
 def coverage_matrix(spark: SparkSession, root: str) -> DataFrame:
