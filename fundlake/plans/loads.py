@@ -294,14 +294,19 @@ def upsert_restatements(
     then fetch_id, replaces the stored rows; stored rows for keys no fetch
     holds stay (rows with no period included), repeats removed.
     """
-    from fundlake.operators.cells import conformed
-    from fundlake.operators.common import newest_per
+    from pyspark.sql import Window
+
+    from fundlake.operators.cells import pivot_contract, usable_cells
 
     stored = store.read(contract.table)
-    fetched = newest_per(
-        conformed(cells, contract), ["symbol", "last_updated"],
-        [F.col("fetched_at").desc(), F.col("fetch_id").desc()],
-    ).select(*contract.stored_columns)
+    groups = usable_cells(loading.statement_groups(cells, contract))
+    # Only the newest fetch's cells of each (symbol, period) are pivoted;
+    # dense_rank() = 1 is trimmed on each partition before the shuffle.
+    w = Window.partitionBy("symbol", "period").orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
+    newest = groups.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") == 1)
+    fetched = pivot_contract(newest, contract, ["symbol", "period"]).select(
+        "symbol", F.col("period").alias("last_updated"), *contract.columns
+    )
     untouched = stored.join(
         fetched.select("symbol", "last_updated"), ["symbol", "last_updated"], "left_anti"
     ).distinct()
