@@ -105,7 +105,9 @@ class TableStore:
         """Rewrite a table from rows that may have been read from it.
 
         The rows are materialized first, so the overwrite never reads the
-        files it is deleting.
+        files it is deleting. Should the overwrite fail part-way, the complete
+        new contents remain in that materialized copy under the checkpoint
+        folder, from which the table can be written again.
         """
         schema = schema or STORED_SCHEMAS[name]
         rows = materialize(conform_for_storage(df, schema))
