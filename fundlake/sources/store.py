@@ -9,7 +9,6 @@ calls work on a JDBC database through :class:`JdbcStore`.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +24,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Lineage cuts and job scratch tables live here, never on a machine-local
-    disk, so they survive the loss of any executor.
+    disk, so they survive the loss of any executor. Where no checkpoint folder
+    is set, a folder under the warehouse serves, which is shared as well.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        return root
-    if sc.master.startswith("local"):
-        # In local mode this machine is the whole cluster, so a private
-        # temporary folder is shared by every task.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="fundlake-checkpoint-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return root or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_scratch")
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
