@@ -16,8 +16,8 @@ import numpy as np
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
-#: Words kept by a worker before it starts afresh; about 150 MB.
-KEPT_WORDS = 600_000
+#: Words kept by a worker before it starts afresh; about 100 MB.
+KEPT_WORDS = 400_000
 
 #: Longer words (or texts that can't be split) aren't kept.
 LONG_WORD = 100
@@ -30,6 +30,14 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 # A space before more white space, or at the end, doesn't start a byte-level word.
 _LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
 
+# Letters before this one are in composed form and have simple lower case, but for İ.
+_PLAIN_BELOW = "\u0250"
+
+# Byte-level vocabularies write each byte as a character: visible Latin-1
+# characters as themselves, the others in a row from U+0100.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_CHARS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
 
 def tokenizer_path(name: str) -> str:
     """``name`` as a path, or else a file of the folder in ``TOKENIZER_DIR``.
@@ -73,6 +81,27 @@ class WordEncoder:
         made = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in made]
 
+    def letters_ids(self, word: str) -> bytes:
+        """Ids of a word of plain letters. It is one piece, so the library's model
+        takes it directly, without the cost of normalizing and splitting."""
+        piece = word.encode().decode("latin-1").translate(_BYTE_CHARS)
+        return np.array([t.id for t in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
+
+    def add(self, words: list[str]) -> None:
+        known, others = self.known, []
+        for word in words:
+            letters = word[1:] if word[:1] == " " else word
+            if not letters.isalpha() or max(letters) >= _PLAIN_BELOW or "İ" in letters:
+                others.append(word)
+            elif self.spaced:
+                known[word] = self.letters_ids(word)
+            else:
+                lower = letters.lower()
+                known[word] = known.get(lower) or self.letters_ids(lower)
+        for at in range(0, len(others), 5000):
+            part = others[at : at + 5000]
+            known.update(zip(part, self.library_ids(part)))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.split(text) for text in texts]
         if len(self.known) > KEPT_WORDS:
@@ -85,9 +114,7 @@ class WordEncoder:
             else:
                 fresh.add(word)
         fresh = list(fresh.difference(known))
-        for at in range(0, len(fresh), 5000):
-            part = fresh[at : at + 5000]
-            known.update(zip(part, self.library_ids(part)))
+        self.add(fresh)
         for word, (head, tail) in tails.items():
             known[word] = known[head] + known[tail]
         fresh += [word for word in tails if len(word) > LONG_WORD]

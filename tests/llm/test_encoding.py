@@ -15,7 +15,7 @@ from fundlake.llm.token_files import read_tokens, token_file_digest, write_token
 ODD = [
     "", " ", "a  b", " a", "a ", "don't stop,now!!", "tabs\tand\n\nlines \n x", "é e ́x",
     "x<|endoftext|>y <|startoftext|>", "1234 ²½ _a_b_ ...?!'s", "a\x1cb\x1f c", "你好　世界 \U0001f600",
-    "İstanbul ΣΣ ẞ", "it's 'tis ''s", "a b c\u0085d", "semi;colon: (x) [y] {z}",
+    "İstanbul ΣΣ ẞ", "it's 'tis ''s", "a b c\u0085d", "semi;colon: (x) [y] {z}", "Ünïcode ŒUVRE straße ÀÉ ĳ ŉ Ǆ ªº µ", "ﬁ Ωmega Привет",
 ]
 
 
@@ -30,7 +30,7 @@ def test_word_encoder_equals_the_library(name, spaced):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(alphabet=st.sampled_from("ab' \n\t.,!_1é́\x1c<|>"), max_size=30))
+@given(st.text(alphabet=st.sampled_from("abÉĲŉ' \n\t.,!_1é́\x1c<|>"), max_size=30))
 def test_word_encoder_equals_the_library_on_random_text(text):
     for name, spaced in ((WORD_TOKENIZER, False), (BYTE_TOKENIZER, True)):
         assert np.frombuffer(word_encoder(name, spaced).encode([text])[0], "<u4").tolist() == library(name, text)
