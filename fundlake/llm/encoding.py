@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
-
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
@@ -57,6 +56,10 @@ def load_tokenizer(name: str):
     return tokenizer
 
 
+def _pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Ids of whole texts as little-endian unsigned 32-bit bytes.
 
@@ -79,19 +82,20 @@ class WordEncoder:
 
     def library_ids(self, texts: list[str]) -> list[bytes]:
         made = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in made]
+        return [_pack_ids(e.ids) for e in made]
 
     def letters_ids(self, word: str) -> bytes:
         """Ids of a word of plain letters. It is one piece, so the library's model
         takes it directly, without the cost of normalizing and splitting."""
-        piece = word.encode().decode("latin-1").translate(_BYTE_CHARS)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
+        if self.spaced or not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_CHARS)
+        return _pack_ids([t.id for t in self.tokenizer.model.tokenize(word)])
 
     def add(self, words: list[str]) -> None:
         known, others = self.known, []
         for word in words:
-            letters = word[1:] if word[:1] == " " else word
-            if not letters.isalpha() or max(letters) >= _PLAIN_BELOW or "İ" in letters:
+            letters = word[1:] if self.spaced and word[:1] == " " else word
+            if not letters.isalpha() or not letters.isascii() and (max(letters) >= _PLAIN_BELOW or "İ" in letters):
                 others.append(word)
             elif self.spaced:
                 known[word] = self.letters_ids(word)
@@ -108,7 +112,7 @@ class WordEncoder:
             self.known.clear()
         known, tails, fresh = self.known, {}, set()
         for word in set().union(*split).difference(known):
-            if parts := _TAIL.fullmatch(word):
+            if not word.isalpha() and (parts := _TAIL.fullmatch(word)):
                 tails[word] = parts.groups()
                 fresh.update(parts.groups())
             else:
