@@ -29,7 +29,7 @@ LAYOUT = {
     "parquet.block.size": str(64 << 20),
     "parquet.page.size": str(256 << 10),
     "parquet.page.row.count.limit": "1000",
-    "compression": "zstd",
+    "compression": "snappy",  # the encodings have packed the ids already
 }
 
 FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
@@ -48,15 +48,13 @@ def write_tokens(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = word_encoder(tokenizer, spaced), TaskContext.get().partitionId(), 0
+        end = np.array([end_id], "<i4").tobytes()
         for whole in batches:
             for batch in slices(whole, 1):
-                made = [np.frombuffer(b, "<i4") for b in encoder.encode([t or "" for t in batch.column(1).to_pylist()])]
-                counts = np.array([len(ids) + 1 for ids in made])
+                made = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
+                counts = np.array([len(ids) // 4 + 1 for ids in made])
                 ends = np.cumsum(counts)
-                flat = np.full(ends[-1], end_id, "<i4")
-                body = np.ones(len(flat), bool)
-                body[ends - 1] = False
-                flat[body] = np.concatenate(made)
+                flat = np.frombuffer(end.join([*made, b""]), "<i4")
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(flat))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(np.full(len(counts), part), pa.int32()),
