@@ -92,7 +92,7 @@ def usable(vectors: DataFrame) -> DataFrame:
     """Distinct ``vec_id, embedding`` rows with a finite vector that isn't zero.
     Of differing lengths only the commonest takes part (the longest, if tied)."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding").where(
         F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     )
     length = F.size("embedding")
@@ -101,7 +101,7 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def stack(column: pd.Series) -> np.ndarray:
-    return np.stack(column.to_numpy()) if len(column) else np.empty((0, 0))
+    return np.stack(column.to_numpy()).astype(np.float64)
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -118,7 +118,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     out = "query_id long, rank int, vec_id long, score double"
     if not sample:
         return vectors.sparkSession.createDataFrame([], out)
-    tree = Tree(np.array(sample))
+    tree = Tree(np.array(sample, np.float64))
 
     def to_leaf(batches):
         for batch in batches:
@@ -127,16 +127,19 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     def to_leaves(batches):
         for batch in batches:
-            yield batch.assign(leaf=[tree.visited(q, tree.visits) for q in map(np.array, batch["embedding"])]).explode("leaf")
+            yield batch.assign(leaves=[tree.visited(q, tree.visits) for q in batch["embedding"]])
 
     # Equal vectors score alike, so only the k + 1 smallest ids of each can be among the nearest.
     alike = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = rows.withColumn("copy", F.row_number().over(alike)).where(F.col("copy") <= k + 1).drop("copy")
-    placed = materialize(distinct.mapInPandas(to_leaf, "vec_id long, embedding array<double>, leaf long"), "placed")
+    columns = f"vec_id long, embedding {dict(rows.dtypes)['embedding']}"
+    placed = materialize(distinct.mapInPandas(to_leaf, columns + ", leaf long"), "placed")
     # Equal queries are searched once, under the smallest id.
     asked = materialize(usable(queries), "queries")
     unique = asked.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")).select("vec_id", "embedding")
-    sent = materialize(unique.mapInPandas(to_leaves, "vec_id long, embedding array<double>, leaf long"), "sent")
+    sent = materialize(unique.mapInPandas(to_leaves, columns + ", leaves array<long>"), "sent").select(
+        "vec_id", "embedding", F.explode("leaves").alias("leaf")
+    )
 
     sizes = placed.groupBy("leaf").agg(F.ceil(F.count("*") / TILE).cast("int").alias("v")).join(
         sent.groupBy("leaf").agg(F.ceil(F.count("*") / TILE).cast("int").alias("q")), "leaf"
@@ -154,7 +157,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         found = []
         if len(near) and len(asks):
             points, ids = stack(near["embedding"]), near["vec_id"].to_numpy()
-            for ask, query in zip(asks["vec_id"], map(np.array, asks["embedding"])):
+            for ask, query in zip(asks["vec_id"], stack(asks["embedding"])):
                 rough = points @ query
                 take = min(k + 1, len(rough))
                 # A product may round differently by place, so near-ties are scored alike again.
