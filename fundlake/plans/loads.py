@@ -87,10 +87,16 @@ def run_statement_load(
 def run_snapshot_load(
     universe: DataFrame, payloads: DataFrame, runs: DataFrame, store: TableStore
 ) -> LoadOutcome:
-    """Append one row per (snapshot run, listed ticker) with a usable payload."""
+    """Append one row per (snapshot run, listed ticker) with a usable payload.
+
+    Rows whose ticker and time are stored already aren't appended again, so a
+    load that failed after its append can be rerun. All its rows are returned.
+    """
     rows_with_keys = materialize(profiles.snapshot_rows_for_runs(universe, payloads, runs))
     rows = rows_with_keys.select(*EQUITY_COLUMNS)
-    store.append(rows, EQUITY_TABLE)
+    stored = store.read(EQUITY_TABLE).select(F.col("symbol").alias("_symbol"), F.col("last_updated").alias("_time"))
+    known = F.col("symbol").eqNullSafe(F.col("_symbol")) & F.col("last_updated").eqNullSafe(F.col("_time"))
+    store.append(rows.join(stored, known, "left_anti"), EQUITY_TABLE)
     report = profiles.snapshot_report(universe, payloads, runs, rows_with_keys)
     return LoadOutcome(rows, rows_with_keys, report)
 
@@ -271,10 +277,13 @@ def replay_cashflow_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_history(store: TableStore, contract: StatementContract = BALANCE) -> DataFrame:
     """Rewrite a stored history without exact repeats, moving rows with no
-    period to ``<table>_quarantine``. Returns the rewritten table."""
-    stored = store.read(contract.table)
-    undated = materialize(stored.where(F.col("last_updated").isNull()))
-    store.append(undated, f"{contract.table}_quarantine", contract.schema)
+    period to ``<table>_quarantine``. Returns the rewritten table.
+
+    Rows that an earlier, failed attempt has set aside already aren't added again.
+    """
+    stored, aside = store.read(contract.table), f"{contract.table}_quarantine"
+    undated = stored.where(F.col("last_updated").isNull())
+    store.append(materialize(undated.exceptAll(store.read(aside, contract.schema))), aside, contract.schema)
     store.replace(stored.where(F.col("last_updated").isNotNull()).distinct(), contract.table)
     return store.read(contract.table)
 
