@@ -28,6 +28,9 @@ SPACES = " \t\n\v\f\r"
 #: A host is condemned when its shrunk share of faulty documents exceeds this.
 HOST_LIMIT = 0.5
 
+#: The prior counts as this many documents at least, however much hosts differ.
+LEAST_PRIOR = 5.0
+
 _WORD = re.compile("[^\x20\x09-\x0d]")
 
 
@@ -100,7 +103,7 @@ def host_verdicts(faults: DataFrame, limit: float = HOST_LIMIT) -> DataFrame:
     # Weighted variance between hosts, without what chance within hosts explains.
     between = (spread - (total.k - 1) * noise) / max(total["all"] - total.uneven, 1.0)
     if between > 0:
-        strength = max(noise / between - 1, 1.0)
+        strength = max(noise / between - 1, LEAST_PRIOR)
         shrunk = (F.col("f") + mean * strength) / (F.col("n") + strength)
     else:
         shrunk = F.lit(mean)
