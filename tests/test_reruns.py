@@ -6,7 +6,8 @@ from comparison import data
 from fundlake.contracts import BALANCE
 from fundlake.operators.profiles import flatten_profiles, parse_profiles, profile_quarantine
 from fundlake.plans import loads
-from fundlake.sources.store import TableStore
+from fundlake.sources.store import TableStore, scratch_dir
+from fundlake.streaming import landings as streams
 
 
 def test_snapshot_load_rerun_stores_each_row_once(spark):
@@ -44,3 +45,26 @@ def test_every_payload_is_loadable_or_quarantined(spark):
     leaves = {(r.fetch_id, r.key): r.value for r in flatten_profiles(rows).collect()}
     assert good == {9} and bad == set(range(9))
     assert leaves == {(9, "a"): '[12345678901234567890.5,{"b":1E5}]', (9, "c"): 'x"y'}
+
+
+def test_stream_batch_that_fails_after_its_append_stores_each_row_once(spark, monkeypatch):
+    root = data("sf0.001")
+    store = loads.stage_store(spark, root, [BALANCE.table], "crash")
+    before, work = store.read(BALANCE.table).count(), scratch_dir(spark, "crash-state")
+    universe = loads.universe_of(loads.read_constituents(spark, root))
+
+    def run():
+        cells = streams.read_landing_stream(spark, root, "statement_cells")
+        return streams.run_statement_stream(spark, cells, universe, store, work, BALANCE)
+
+    append = TableStore.append
+
+    def append_and_fail(self, *args):
+        append(self, *args)
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as m, pytest.raises(Exception, match="made up for the test"):
+        m.setattr(TableStore, "append", append_and_fail)
+        run()
+    rows = run().count()
+    assert rows > 0 and store.read(BALANCE.table).count() == before + rows
