@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.operators import scoring
-from fundlake.sources.landing import read_stored
+from fundlake.operators import scoring, strength
+from fundlake.operators.universe import universe
+from fundlake.sources.landing import read_cells, read_constituents, read_load_runs, read_stored
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -71,6 +72,37 @@ def zone_changes(spark: SparkSession, root: str) -> DataFrame:
     return scoring.zone_changes(*_inputs(spark, root))
 
 
+def zone_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Companies that moved from each zone to each other, or stayed, between consecutive snapshots."""
+    return strength.zone_transitions(*_inputs(spark, root))
+
+
+def zone_returns(spark: SparkSession, root: str) -> DataFrame:
+    """How market values moved up to the next snapshot, by zone: a test of the score."""
+    return strength.zone_returns(*_inputs(spark, root))
+
+
+def unscored_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Listed companies without a latest score, each with the reason and the missing inputs."""
+    return strength.unscored_companies(universe(read_constituents(spark, root)), *_inputs(spark, root))
+
+
+def restated_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Latest scores beside those from the newest fetched values of the same periods."""
+    return strength.restated_scores(read_cells(spark, root), *_inputs(spark, root))
+
+
+def piotroski_f_score(spark: SparkSession, root: str) -> DataFrame:
+    """Piotroski's nine signals of each company's newest quarter against the year before."""
+    return strength.piotroski_f_score(read_cells(spark, root))
+
+
+def point_in_time_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot run and listed company, the statement figures known when the run started."""
+    listed = universe(read_constituents(spark, root))
+    return strength.point_in_time_panel(listed, read_cells(spark, root), read_load_runs(spark, root))
+
+
 def balance_versions(spark: SparkSession, root: str) -> DataFrame:
     """Distinct balance-sheet value versions per ticker, each with its newest date."""
     return scoring.balance_versions(read_stored(spark, root, "balance_sheet"))
