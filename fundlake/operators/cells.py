@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fundlake.contracts import STATEMENTS, StatementContract
 from fundlake.functions.columns import column_name, count_true, nan_to_null
+from fundlake.sources.store import materialize
 
 FETCH_KEYS = ("fetch_id", "run_id", "symbol", "statement", "fetched_at")
 CELL_COLUMNS = (*FETCH_KEYS, "pos", "period", "item", "value")
@@ -32,6 +33,21 @@ def by_fetch(cells: DataFrame, *extra: str) -> DataFrame:
     return cells.select(*CELL_COLUMNS, *extra).repartition("fetch_id")
 
 
+def newest_only(cells: DataFrame, *keys: str) -> DataFrame:
+    """The cells of the fetch with the greatest fetched_at, then fetch_id, of
+    each ``keys`` (by default each statement kind and ticker).
+
+    The choice needs a few narrow columns, aggregated before their shuffle, so
+    the cells of older fetches are dropped where they are read. It is stored
+    first: its size is then known, and Spark broadcasts it only when small.
+    """
+    newest = cells.groupBy(*(keys or ("statement", "symbol"))).agg(
+        F.max(F.struct("fetched_at", "fetch_id")).alias("newest")
+    )
+    chosen = materialize(newest.select("newest.fetch_id"), "newest_fetches")
+    return cells.join(chosen, "fetch_id", "left_semi")
+
+
 def cell_groups(cells: DataFrame) -> DataFrame:
     """One row per (fetch, period, column name), from cells partitioned by fetch.
 
@@ -103,23 +119,19 @@ def fetch_facts(cells: DataFrame) -> DataFrame:
 
 
 def newest_fetches(facts: DataFrame) -> DataFrame:
-    """Per (statement, symbol), the fetch with the greatest fetched_at, then
-    fetch_id, with the number of distinct fetches of the pair.
+    """Per (statement, symbol), the fetch with the greatest fetched_at, then fetch_id.
 
     The facts hold one row per fetch, so this is a small aggregate; ``max``
     over a struct keeps partial aggregation, so a ticker fetched far more often
     than others is reduced on each partition before the shuffle.
     """
     order = F.struct("fetched_at", "fetch_id", "run_id", "empty", "first_period", "newest_period")
-    agg = facts.groupBy("statement", "symbol").agg(
-        F.max(order).alias("_newest"), F.count(F.lit(1)).alias("fetches")
-    )
+    agg = facts.groupBy("statement", "symbol").agg(F.max(order).alias("_newest"))
     return agg.select(
         "statement", "symbol",
         F.col("_newest.fetch_id").alias("fetch_id"),
         F.col("_newest.run_id").alias("run_id"),
         F.col("_newest.fetched_at").alias("fetched_at"),
-        "fetches",
         F.col("_newest.empty").alias("empty"),
         F.col("_newest.first_period").alias("first_period"),
         F.col("_newest.newest_period").alias("newest_period"),
@@ -127,8 +139,10 @@ def newest_fetches(facts: DataFrame) -> DataFrame:
 
 
 def newest_payloads(cells: DataFrame) -> DataFrame:
-    """The payload each (statement, ticker) load would use and whether it is usable."""
-    n = newest_fetches(fetch_facts(cells))
+    """The payload each (statement, ticker) load would use, whether it is
+    usable, and how many fetches the pair has."""
+    counts = cells.groupBy("statement", "symbol").agg(F.count_distinct("fetch_id").alias("fetches"))
+    n = newest_fetches(fetch_facts(newest_only(cells))).join(counts, ["statement", "symbol"])
     return n.select("statement", "symbol", "fetch_id", "fetched_at", "fetches", "empty")
 
 

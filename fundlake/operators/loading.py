@@ -19,6 +19,7 @@ from fundlake.operators.cells import (
     cell_groups,
     facts_of,
     newest_fetches,
+    newest_only,
     pivot_contract,
     usable_cells,
 )
@@ -85,6 +86,12 @@ def statement_groups(cells: DataFrame, contract: StatementContract) -> DataFrame
     return cell_groups(by_fetch(cells.where(F.col("statement") == contract.statement)))
 
 
+def newest_groups(cells: DataFrame, contract: StatementContract) -> DataFrame:
+    """As :func:`statement_groups`, of each ticker's newest fetch only, which
+    is all a load looks at."""
+    return statement_groups(newest_only(cells.where(F.col("statement") == contract.statement)), contract)
+
+
 def plan_load(
     universe: DataFrame,
     cells: DataFrame,
@@ -104,18 +111,18 @@ def plan_load(
     nothing). Output columns: ``status``, ``mark``, ``fetch_id`` and the stored
     columns (``symbol``, ``last_updated`` and the measures, NULL unless written).
 
-    The cells are shuffled once, by fetch. Per-fetch facts, the newest fetch
+    Only the newest fetches' cells are shuffled, once, by fetch. Per-fetch facts, the newest fetch
     per ticker and the pivot of that fetch's cells all derive from the same
     cell groups, and the pivot is keyed by fetch, so it meets the statuses in
     one join instead of feeding back through them. Pass ``groups`` (from
-    :func:`statement_groups`, typically persisted) to share them with other plans.
+    :func:`newest_groups`, typically persisted) to share them with other plans.
 
     ``by="position"`` takes the period listed first, trusting the provider to
     list newest first; ``by="date"`` takes the latest period of the payload,
     so a payload listed oldest first still loads its newest quarter.
     """
     if groups is None:
-        groups = statement_groups(cells, contract)
+        groups = newest_groups(cells, contract)
     newest = newest_fetches(facts_of(groups))
     if by == "date":
         newest = newest.withColumn("first_period", F.col("newest_period"))
@@ -200,7 +207,7 @@ def replay_plan(
     """
     kind = cells.where(F.col("statement") == contract.statement)
     kind = kind.join(runs.select("run_id"), "run_id", "left_semi")
-    groups = cell_groups(by_fetch(kind))
+    groups = cell_groups(by_fetch(newest_only(kind, "run_id", "symbol")))
     per_run = newest_per_run(facts_of(groups))
     marks = high_water_marks(stored).select("symbol", "mark")
     ranked_runs = runs.select("run_id", *[F.col(c).alias(f"_o_{c}") for c in order if c != "run_id"])

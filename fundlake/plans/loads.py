@@ -28,7 +28,7 @@ from fundlake.contracts import (
     StatementContract,
 )
 from fundlake.operators import loading, profiles
-from fundlake.operators.cells import by_fetch, cell_groups
+from fundlake.operators.cells import by_fetch, cell_groups, newest_only
 from fundlake.operators.common import union_all
 from fundlake.operators.universe import universe as universe_of
 from fundlake.sources.landing import (
@@ -36,9 +36,8 @@ from fundlake.sources.landing import (
     read_constituents,
     read_load_runs,
     read_profiles,
-    read_stored,
 )
-from fundlake.sources.store import TableStore, materialize, new_store
+from fundlake.sources.store import TableStore, materialize, trial_store
 
 
 @dataclass
@@ -71,7 +70,7 @@ def run_statement_load(
     stored = store.read(contract.table)
     own = groups is None
     if own:
-        groups = loading.statement_groups(cells, contract).persist(StorageLevel.MEMORY_AND_DISK)
+        groups = loading.newest_groups(cells, contract).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         classified = materialize(
             loading.plan_load(universe, cells, stored, contract, mode, groups=groups, by=by)
@@ -113,16 +112,6 @@ def load_snapshot_now(
     return run_snapshot_load(universe, payloads.withColumn("run_id", F.lit(0).cast("bigint")), runs, store)
 
 
-def stage_store(spark: SparkSession, root: str, tables: list[str], label: str) -> TableStore:
-    """A writable store for a trial run: a new folder under the checkpoint
-    root holding copies of ``tables`` from ``root``. Production runs pass
-    their own store instead."""
-    store = new_store(spark, label)
-    for name in tables:
-        store.copy_from(read_stored(spark, root, name), name)
-    return store
-
-
 def load_statement(
     spark: SparkSession,
     root: str,
@@ -133,9 +122,9 @@ def load_statement(
 ) -> LoadOutcome:
     """Run one statement load over the landings in ``root``.
 
-    Appends to ``store`` (a staged copy of ``root``'s stored table when not given).
+    Appends to ``store`` (a trial store over ``root`` when not given).
     """
-    store = store or stage_store(spark, root, [contract.table], f"load-{contract.table}")
+    store = store or trial_store(spark, root, f"load-{contract.table}")
     universe = universe_of(read_constituents(spark, root))
     return run_statement_load(universe, read_cells(spark, root), store, contract, mode, by)
 
@@ -193,7 +182,7 @@ def load_cashflow_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def load_equity_info(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Rows the snapshot load appends: every snapshot run's usable payloads."""
-    store = store or stage_store(spark, root, [EQUITY_TABLE], "load-equity_info")
+    store = store or trial_store(spark, root, "load-equity_info")
     universe = universe_of(read_constituents(spark, root))
     outcome = run_snapshot_load(
         universe, read_profiles(spark, root), read_load_runs(spark, root), store
@@ -204,13 +193,12 @@ def load_equity_info(spark: SparkSession, root: str, store: TableStore | None =
 def refresh_all(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Run the three statement loads and the snapshot load, each against its
     table as it was before the refresh, and report per dataset."""
-    tables = [c.table for c in STATEMENTS] + [EQUITY_TABLE]
-    store = store or stage_store(spark, root, tables, "refresh")
+    store = store or trial_store(spark, root, "refresh")
     universe = materialize(universe_of(read_constituents(spark, root)))
     cells = read_cells(spark, root)
     # One shuffle of the cells serves all three loads: each takes its
     # statement's slice of the persisted, fetch-partitioned groups.
-    groups = cell_groups(by_fetch(cells)).persist(StorageLevel.MEMORY_AND_DISK)
+    groups = cell_groups(by_fetch(newest_only(cells))).persist(StorageLevel.MEMORY_AND_DISK)
     reports = []
     try:
         for contract in STATEMENTS:
@@ -242,7 +230,7 @@ def replay_statement_runs(
     appended run by run in time order, so the table after each append is the
     table the next run saw. The report has one row per run.
     """
-    store = store or stage_store(spark, root, [contract.table], f"replay-{contract.table}")
+    store = store or trial_store(spark, root, f"replay-{contract.table}")
     universe = universe_of(read_constituents(spark, root))
     runs = read_load_runs(spark, root).where(F.col("dataset") == contract.table)
     stored = store.read(contract.table)
@@ -290,7 +278,7 @@ def dedupe_history(store: TableStore, contract: StatementContract = BALANCE) ->
 
 def dedupe_balance_history(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """The balance sheet history rewritten without exact repeats; undated rows set aside."""
-    store = store or stage_store(spark, root, [BALANCE.table], "dedupe-balance")
+    store = store or trial_store(spark, root, "dedupe-balance")
     return dedupe_history(store, BALANCE)
 
 
@@ -313,9 +301,9 @@ def upsert_restatements(
     # dense_rank() = 1 is trimmed on each partition before the shuffle.
     w = Window.partitionBy("symbol", "period").orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
     newest = groups.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") == 1)
-    fetched = pivot_contract(newest, contract, ["symbol", "period"]).select(
+    fetched = materialize(pivot_contract(newest, contract, ["symbol", "period"]).select(
         "symbol", F.col("period").alias("last_updated"), *contract.columns
-    )
+    ), "fetched")
     untouched = stored.join(
         fetched.select("symbol", "last_updated"), ["symbol", "last_updated"], "left_anti"
     ).distinct()
@@ -326,5 +314,5 @@ def upsert_restatements(
 
 def upsert_balance_restatements(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """The balance sheet history with every fetched period's newest values merged in."""
-    store = store or stage_store(spark, root, [BALANCE.table], "upsert-balance")
+    store = store or trial_store(spark, root, "upsert-balance")
     return upsert_restatements(read_cells(spark, root), store, BALANCE)

@@ -22,6 +22,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    fs, p = _resolve(spark, path)
+    if not fs.rename(p, _resolve(spark, to)[1]):
+        raise OSError(f"{path} can't be renamed to {to}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, replacing one that exists."""
     fs, p = _resolve(spark, path)

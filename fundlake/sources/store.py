@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from fundlake.contracts import STORED_SCHEMAS
 from fundlake.sources.landing import read_with_schema, table_path
-from fundlake.sources.paths import exists
+from fundlake.sources.paths import exists, rename
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -96,21 +96,38 @@ class TableStore:
     def replace(self, df: DataFrame, name: str, schema: StructType | None = None) -> None:
         """Rewrite a table from rows that may have been read from it.
 
-        The rows are materialized first, so the overwrite never reads the
-        files it is deleting. Should the overwrite fail part-way, the complete
-        new contents remain in that materialized copy under the checkpoint
-        folder, from which the table can be written again.
+        The new contents are written beside the table and take its place by
+        renaming once they are complete, so a failed write leaves the table as
+        it was. The contents before stay as ``_<name>-before-<id>`` in the same
+        folder; drop them when they aren't needed any more.
         """
-        schema = schema or STORED_SCHEMAS[name]
-        rows = materialize(conform_for_storage(df, schema))
-        rows.write.mode("overwrite").format(self.fmt).save(self.path(name))
+        path, run = self.path(name), uuid.uuid4().hex[:12]
+        folder, base = os.path.split(path)
+        fresh = os.path.join(folder, f"_{base}-new-{run}")
+        conform_for_storage(df, schema or STORED_SCHEMAS[name]).write.format(self.fmt).save(fresh)
+        if exists(self.spark, path):
+            rename(self.spark, path, os.path.join(folder, f"_{base}-before-{run}"))
+        rename(self.spark, fresh, path)
 
-    def copy_from(self, source: DataFrame, name: str, schema: StructType | None = None) -> None:
-        """Create or overwrite ``name`` with the rows of another location."""
-        schema = schema or STORED_SCHEMAS[name]
-        conform_for_storage(source, schema).write.mode("overwrite").format(self.fmt).save(
-            self.path(name)
-        )
+
+class TrialStore(TableStore):
+    """A store for trial runs: it reads the tables of another folder in place,
+    and keeps the rows that a run writes in a folder of its own."""
+
+    def __init__(self, spark: SparkSession, root: str, source: str):
+        super().__init__(spark, root)
+        self.source = TableStore(spark, source)
+        self.replaced: set[str] = set()
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        if name in self.replaced or not self.source.exists(name):
+            return super().read(name, schema)
+        given = conform_for_storage(self.source.read(name, schema), schema or STORED_SCHEMAS[name])
+        return given.unionByName(super().read(name, schema)) if self.exists(name) else given
+
+    def replace(self, df: DataFrame, name: str, schema: StructType | None = None) -> None:
+        super().replace(df, name, schema)
+        self.replaced.add(name)
 
 
 class JdbcStore:
@@ -177,6 +194,12 @@ class CatalogStore:
         rows.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
 
 
+def trial_store(spark: SparkSession, source: str, label: str) -> TrialStore:
+    """A trial store over ``source`` under the checkpoint root. Production runs
+    pass their own store instead."""
+    return TrialStore(spark, scratch_dir(spark, label), source)
+
+
 def new_store(spark: SparkSession, label: str) -> TableStore:
     """A fresh store under the checkpoint root for one job run."""
     return TableStore(spark, scratch_dir(spark, label))

@@ -113,7 +113,7 @@ def test_profile_contract_audit_counts(spark):
 
 
 def test_dedupe_twice_gives_the_same_table(spark, root):
-    store = loads.stage_store(spark, root, [BALANCE.table], "test-dedupe")
+    store = loads.trial_store(spark, root, "test-dedupe")
     first = sorted(map(tuple, loads.dedupe_history(store, BALANCE).collect()), key=repr)
     second = sorted(map(tuple, loads.dedupe_history(store, BALANCE).collect()), key=repr)
     assert first == second
@@ -122,7 +122,7 @@ def test_dedupe_twice_gives_the_same_table(spark, root):
 
 
 def test_upsert_again_changes_nothing(spark, root):
-    store = loads.stage_store(spark, root, [BALANCE.table], "test-upsert")
+    store = loads.trial_store(spark, root, "test-upsert")
     cells = read_cells(spark, root)
     once = sorted(map(tuple, loads.upsert_restatements(cells, store, BALANCE).collect()), key=repr)
     twice = sorted(map(tuple, loads.upsert_restatements(cells, store, BALANCE).collect()), key=repr)

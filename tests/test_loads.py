@@ -147,7 +147,7 @@ def test_counts_sum_to_universe(spark, small):
     u = universe(read_constituents(spark, small))
     n = u.count()
     for contract in (BALANCE,):
-        store = loads.stage_store(spark, small, [contract.table], "test-sum")
+        store = loads.trial_store(spark, small, "test-sum")
         r = loads.run_statement_load(u, read_cells(spark, small), store, contract).report.collect()[0]
         assert r.submissions + r.skipped + r.missing == n
 
@@ -158,7 +158,7 @@ def test_replay_equals_running_each_load_in_turn(spark, small):
     replayed = loads.replay_statement_runs(spark, small, BALANCE)
     got = sorted((r.run_id, r.symbol, r.last_updated, r.total_assets) for r in replayed.rows.collect())
 
-    store = loads.stage_store(spark, small, [BALANCE.table], "test-replay")
+    store = loads.trial_store(spark, small, "test-replay")
     u = universe(read_constituents(spark, small))
     cells = read_cells(spark, small)
     runs = read_load_runs(spark, small).where(F.col("dataset") == BALANCE.table)

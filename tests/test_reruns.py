@@ -12,7 +12,7 @@ from fundlake.streaming import landings as streams
 
 def test_snapshot_load_rerun_stores_each_row_once(spark):
     root = data("sf0.001")
-    store = loads.stage_store(spark, root, ["equity_info"], "rerun")
+    store = loads.trial_store(spark, root, "rerun")
     universe = loads.universe_of(loads.read_constituents(spark, root))
     inputs = universe, loads.read_profiles(spark, root), loads.read_load_runs(spark, root)
     first = loads.run_snapshot_load(*inputs, store).rows.count()
@@ -22,7 +22,7 @@ def test_snapshot_load_rerun_stores_each_row_once(spark):
 
 
 def test_failed_rewrite_sets_undated_rows_aside_once(spark, monkeypatch):
-    store = loads.stage_store(spark, data("sf0.01"), [BALANCE.table], "rewrite")
+    store = loads.trial_store(spark, data("sf0.01"), "rewrite")
     undated = store.read(BALANCE.table).where("last_updated is null").count()
 
     def fail(*_):
@@ -49,7 +49,7 @@ def test_every_payload_is_loadable_or_quarantined(spark):
 
 def test_stream_batch_that_fails_after_its_append_stores_each_row_once(spark, monkeypatch):
     root = data("sf0.001")
-    store = loads.stage_store(spark, root, [BALANCE.table], "crash")
+    store = loads.trial_store(spark, root, "crash")
     before, work = store.read(BALANCE.table).count(), scratch_dir(spark, "crash-state")
     universe = loads.universe_of(loads.read_constituents(spark, root))
 
