@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.columns import month_number
-from fundlake.operators.common import desc_nulls_last, newest_per, table_max
+from fundlake.operators.common import desc_nulls_last, newest_per, table_max, union_all
 
 
 def duplicate_keys(stored: DataFrame) -> DataFrame:
@@ -130,9 +130,9 @@ def restatements_long(stored_tables: dict, groups: DataFrame) -> DataFrame:
     greatest fetched_at, then fetch_id, are kept: ``dense_rank() = 1``, which
     Spark trims on each partition before the shuffle, so a ticker fetched far
     more often than others stays bounded. Those cells become one small map per
-    period; each stored key with exactly one distinct row is unpivoted and its
-    values looked up in the map, a missing cell reading as 0.0 as it would
-    when conformed. The cells are consumed by one chain, so they are scanned
+    period; each stored key with exactly one distinct row meets it as one row,
+    and only then are its values taken apart and looked up in the map, a missing
+    cell reading as 0.0 as it would when conformed. The cells are consumed by one chain, so they are scanned
     and shuffled once.
     """
     w = Window.partitionBy("statement", "symbol", "period").orderBy(
@@ -142,7 +142,7 @@ def restatements_long(stored_tables: dict, groups: DataFrame) -> DataFrame:
     maps = newest.groupBy("statement", "symbol", "period").agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", "value"))).alias("_cells")
     )
-    longs = []
+    wide = []
     for contract, stored in stored_tables.items():
         distinct = stored.where(F.col("last_updated").isNotNull()).distinct()
         per_key = Window.partitionBy("symbol", "last_updated")
@@ -150,14 +150,12 @@ def restatements_long(stored_tables: dict, groups: DataFrame) -> DataFrame:
         pairs = F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("stored_value")) for c in contract.columns
         ])
-        longs.append(single.select(
+        wide.append(single.select(
             F.lit(contract.table).alias("dataset"), F.lit(contract.statement).alias("statement"),
-            "symbol", F.col("last_updated").alias("period"), F.explode(pairs).alias("p"),
-        ).select("dataset", "statement", "symbol", "period", "p.column_name", "p.stored_value"))
-    stored_long = longs[0]
-    for other in longs[1:]:
-        stored_long = stored_long.unionByName(other)
-    keyed = stored_long.join(maps, ["statement", "symbol", "period"])
+            "symbol", F.col("last_updated").alias("period"), pairs.alias("pairs"),
+        ))
+    joined = union_all(wide).join(maps, ["statement", "symbol", "period"])
+    keyed = joined.select("dataset", "symbol", "period", "_cells", F.inline("pairs"))
     fetched = F.when(F.map_contains_key("_cells", F.col("column_name")), F.col("_cells")[F.col("column_name")])
     out = keyed.select(
         "dataset", "symbol", "period", "column_name", "stored_value",

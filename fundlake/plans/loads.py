@@ -26,8 +26,9 @@ from fundlake.contracts import (
     LANDING_SCHEMAS,
     STATEMENTS,
     StatementContract,
+    schema_of,
 )
-from fundlake.operators import loading, profiles
+from fundlake.operators import loading, profiles, scoring
 from fundlake.operators.cells import by_fetch, cell_groups, newest_only
 from fundlake.operators.common import union_all
 from fundlake.operators.universe import universe as universe_of
@@ -39,6 +40,11 @@ from fundlake.sources.landing import (
 )
 from fundlake.sources.store import TableStore, materialize, trial_store
 
+REPORT_SCHEMA = schema_of(
+    "dataset string, submissions bigint, skipped bigint, missing bigint, reported_at timestamp_ntz"
+)
+QUARANTINE_SCHEMA = schema_of("fetch_id bigint, run_id bigint, symbol string, reason string")
+
 
 @dataclass
 class LoadOutcome:
@@ -217,6 +223,31 @@ def refresh_all(spark: SparkSession, root: str, store: TableStore | None = None)
     return union_all([*reports, equity])
 
 
+def refresh_and_score(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """The scheduled job: run all loads, then score every company on the
+    refreshed tables, its score from before beside the new one.
+
+    The store also receives each load's counts (``load_reports``) and the
+    payloads that can't be loaded (``profile_quarantine``, each once). After a
+    failure the job can be repeated: rows that are stored already aren't again.
+    """
+    store = store or trial_store(spark, root, "refresh-and-score")
+
+    def scores() -> DataFrame:
+        return scoring.altman_z_latest(*[store.read(t) for t in (BALANCE.table, INCOME.table, EQUITY_TABLE)])
+
+    before = materialize(
+        scores().select("symbol", F.col("alt_z").alias("previous_z"), F.col("altz_rank").alias("previous_rank")),
+        "scores_before",
+    )
+    report = refresh_all(spark, root, store).withColumn("reported_at", F.current_timestamp().cast("timestamp_ntz"))
+    store.append(report, "load_reports", REPORT_SCHEMA)
+    aside = store.read("profile_quarantine", QUARANTINE_SCHEMA).select("fetch_id")
+    bad = profiles.profile_quarantine(read_profiles(spark, root)).join(aside, "fetch_id", "left_anti")
+    store.append(bad, "profile_quarantine", QUARANTINE_SCHEMA)
+    return scores().join(before, "symbol", "left").orderBy(F.col("alt_z").desc())
+
+
 def replay_statement_runs(
     spark: SparkSession,
     root: str,

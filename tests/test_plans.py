@@ -68,3 +68,30 @@ def test_load_plan_shuffles_cells_by_fetch_only(spark, root):
     ]
     assert cell_shuffles and all("REPARTITION_BY_COL" in l for l in cell_shuffles)
     assert "CartesianProduct" not in plan
+
+
+def test_older_fetches_are_dropped_before_the_shuffle(spark, root):
+    u = universe(read_constituents(spark, root))
+    df = loading.plan_load(u, read_cells(spark, root), read_stored(spark, root, "balance_sheet"), BALANCE)
+    below = plan_of(df).split("REPARTITION_BY_COL")[1]
+    joins = [l for l in below.split("\n") if "Join" in l or "Exchange" in l or "FileScan" in l]
+    assert "BroadcastHashJoin" in joins[0] and "LeftSemi" in joins[0]
+
+
+@pytest.mark.parametrize(
+    "job", [landings.profile_quarantine, landings.profile_contract_audit, landings.run_summary, landings.late_fetches],
+    ids=lambda j: j.__name__,
+)
+def test_no_payload_is_shuffled(spark, root, job):
+    lines = plan_of(job(spark, root)).split("\n")
+    sent = [below for line, below in zip(lines, lines[1:]) if "Exchange" in line]
+    assert sent and not any("payload#" in line for line in sent)
+
+
+def test_late_fetches_read_no_payload(spark, root):
+    assert "payload:string" not in plan_of(landings.late_fetches(spark, root))
+
+
+def test_restatements_meet_fetched_values_before_they_are_taken_apart(spark, root):
+    plan = plan_of(audits.restatement_report(spark, root))
+    assert plan.index("Generate") < plan.index("SortMergeJoin" if "SortMergeJoin" in plan else "HashJoin")

@@ -1,18 +1,21 @@
 """Jobs that fail after their append and run again, and payloads that only look like JSON."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from comparison import data
+from pyspark.sql import functions as F
 
-from fundlake.contracts import BALANCE
+from fundlake.contracts import BALANCE, LANDING_SCHEMAS
 from fundlake.operators.profiles import flatten_profiles, parse_profiles, profile_quarantine
-from fundlake.plans import loads
-from fundlake.sources.store import TableStore, scratch_dir
+from fundlake.plans import loads, scores
+from fundlake.sources.store import TableStore, new_store, scratch_dir, trial_store
 from fundlake.streaming import landings as streams
 
 
 def test_snapshot_load_rerun_stores_each_row_once(spark):
     root = data("sf0.001")
-    store = loads.trial_store(spark, root, "rerun")
+    store = trial_store(spark, root, "rerun")
     universe = loads.universe_of(loads.read_constituents(spark, root))
     inputs = universe, loads.read_profiles(spark, root), loads.read_load_runs(spark, root)
     first = loads.run_snapshot_load(*inputs, store).rows.count()
@@ -21,8 +24,60 @@ def test_snapshot_load_rerun_stores_each_row_once(spark):
     assert store.read("equity_info").count() == stored
 
 
+def test_repeated_refresh_stores_nothing_new_and_keeps_the_scores(spark):
+    root = data("sf0.001")
+    store = trial_store(spark, root, "refresh-twice")
+    tables = ("balance_sheet", "income_sheet", "cashflow", "equity_info")
+
+    def run():
+        rows = {r.symbol: r for r in loads.refresh_and_score(spark, root, store).collect()}
+        aside = store.read("profile_quarantine", loads.QUARANTINE_SCHEMA).count()
+        return rows, [store.read(t).count() for t in tables], aside
+
+    before = {r.symbol: r.alt_z for r in scores.altman_z_latest(spark, root).collect()}
+    first, stored, aside = run()
+    again, *rest = run()
+    assert rest == [stored, aside] and len(first) > 0
+    assert {s: r.previous_z for s, r in first.items()} == {s: before.get(s) for s in first}
+    assert {s: r.alt_z for s, r in again.items()} == {s: r.alt_z for s, r in first.items()}
+    assert all(r.previous_z == r.alt_z and r.previous_rank == r.altz_rank for r in again.values())
+    reports = store.read("load_reports", loads.REPORT_SCHEMA)
+    assert reports.count() == 8 and reports.where("submissions > 0").count() >= 4
+
+
+def test_rewrite_that_fails_midway_leaves_the_table_whole(spark):
+    store = new_store(spark, "whole")
+    rows = trial_store(spark, data("sf0.001"), "given").read(BALANCE.table)
+    store.append(rows, BALANCE.table)
+    broken = rows.withColumn("symbol", F.when(F.col("symbol") == rows.first().symbol, F.raise_error(F.lit("made up"))).otherwise("x"))
+    with pytest.raises(Exception, match="made up"):
+        store.replace(broken, BALANCE.table)
+    assert store.read(BALANCE.table).count() == rows.count() > 1
+    store.replace(store.read(BALANCE.table).limit(1), BALANCE.table)
+    assert store.read(BALANCE.table).count() == 1
+
+
+def test_late_payload_replaces_the_stored_snapshot_row_after_a_restart(spark, tmp_path):
+    # Payloads made up for the test; the third is deliberately invalid.
+    run_at = datetime(2024, 1, 5)
+    landings = [(1, "A", 1, '{"marketCap": 5}'), (2, "B", 1, '{"marketCap": 6}'), (3, "B", 2, "{'a'"), (4, "A", 3, '{"marketCap": 7}')]
+    runs = spark.createDataFrame([(1, "equity_info", run_at, run_at, "complete")], LANDING_SCHEMAS["load_runs"])
+    universe, work = spark.createDataFrame([("A",), ("B",)], "symbol string"), scratch_dir(spark, "late-profiles")
+
+    def land(part):
+        rows = [(i, 1, s, run_at + timedelta(days=d), run_at + timedelta(days=d), p) for i, s, d, p in part]
+        spark.createDataFrame(rows, LANDING_SCHEMAS["profile_payloads"]).write.mode("append").parquet(f"{tmp_path}/profile_payloads")
+        payloads = streams.read_landing_stream(spark, str(tmp_path), "profile_payloads")
+        return {r.symbol: r.marketcap for r in streams.run_profile_stream(spark, payloads, universe, runs, work).collect()}
+
+    assert land(landings[:2]) == {"A": 5, "B": 6}
+    assert land(landings[2:]) == {"A": 7}
+    assert land(landings[:1]) == {"A": 7}
+    assert [r.fetch_id for r in streams.profile_stream_quarantine(spark, work).collect()] == [3]
+
+
 def test_failed_rewrite_sets_undated_rows_aside_once(spark, monkeypatch):
-    store = loads.trial_store(spark, data("sf0.01"), "rewrite")
+    store = trial_store(spark, data("sf0.01"), "rewrite")
     undated = store.read(BALANCE.table).where("last_updated is null").count()
 
     def fail(*_):
@@ -49,7 +104,7 @@ def test_every_payload_is_loadable_or_quarantined(spark):
 
 def test_stream_batch_that_fails_after_its_append_stores_each_row_once(spark, monkeypatch):
     root = data("sf0.001")
-    store = loads.trial_store(spark, root, "crash")
+    store = trial_store(spark, root, "crash")
     before, work = store.read(BALANCE.table).count(), scratch_dir(spark, "crash-state")
     universe = loads.universe_of(loads.read_constituents(spark, root))
 
