@@ -123,3 +123,24 @@ def test_stream_batch_that_fails_after_its_append_stores_each_row_once(spark, mo
         run()
     rows = run().count()
     assert rows > 0 and store.read(BALANCE.table).count() == before + rows
+
+
+def test_late_copies_are_dropped_after_a_restart(spark, tmp_path):
+    at = datetime(2024, 1, 5)
+    runs = spark.createDataFrame(
+        [(1, "balance_sheet", at, at, "complete"), (2, "equity_info", at, at, "complete")], LANDING_SCHEMAS["load_runs"]
+    )
+    out, state, work = (scratch_dir(spark, f"copies-{part}") for part in ("table", "state", "monitor"))
+
+    def land(items, payloads):
+        cells = [(1, 1, "A", "balance_sheet", at, at, 0, at, item, float("nan")) for item in items]
+        docs = [(i, 2, "A", at, at, "{}") for i in payloads]
+        for name, rows in (("statement_cells", cells), ("profile_payloads", docs)):
+            spark.createDataFrame(rows, LANDING_SCHEMAS[name]).write.mode("append").parquet(f"{tmp_path}/{name}")
+        cells, docs = (streams.read_landing_stream(spark, str(tmp_path), n) for n in ("statement_cells", "profile_payloads"))
+        kept = streams.run_cell_dedupe(spark, cells, out, state)
+        monitor = streams.run_monitor_stream(spark, cells, docs, runs, work)
+        return sorted(r.item for r in kept.collect()), {r.run_id: r.rows for r in monitor.collect()}
+
+    assert land(["x", "y", "y"], [7, 7]) == (["x", "y"], {1: 2, 2: 1})
+    assert land(["y", "z"], [7, 8]) == (["x", "y", "z"], {1: 3, 2: 2})
