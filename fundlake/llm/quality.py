@@ -121,15 +121,15 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", out: str =
     """
     fields = StructType([StructField(c, LongType(), False) for c in COUNTS])
     measured = materialize(add_struct(docs, text, out, fields, measure, keep_text), "measured")
-    c, key = F.col(out), free_name(measured, "host")
+    c, key, found = F.col(out), free_name(measured, "host"), free_name(measured, "verdict")
     name = F.coalesce(F.col(host), F.lit(""))
     verdicts = materialize(
         host_verdicts(measured.select(name.alias("host"), (rejected_outright(c) | mildly_faulty(c)).alias("faulty")))
-        .select(F.col("host").alias(key), F.struct("fault_rate", "condemned").alias(key + "_verdict")),
+        .select(F.col("host").alias(key), F.struct("fault_rate", "condemned").alias(found)),
         "host_verdicts",
     )
     joined = join_narrow(measured.withColumn(key, name), verdicts, key)
-    verdict = F.col(key + "_verdict")
+    verdict = F.col(found)
     failed = rejected_outright(c)
     judged = F.struct(
         *[c[n].alias(n) for n in COUNTS], failed.alias("base_failed"), verdict.fault_rate.alias("fault_rate"),
