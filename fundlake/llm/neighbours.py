@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fundlake.sources.store import materialize
 
-#: Vectors that the tree is fitted to and calibrated on, at most.
+#: Vectors that the tree is fitted to and calibrated on, at most, unless the caller says otherwise.
 SAMPLE = 20_000
 
 BRANCHES, LEAF_SAMPLE = 8, 100
@@ -104,7 +104,7 @@ def stack(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64)
 
 
-def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+def search(vectors: DataFrame, queries: DataFrame, k: int = 20, sample_size: int = SAMPLE) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest of ``vectors`` found
     for each row of ``queries``, without those of its own ``vec_id``.
 
@@ -112,9 +112,13 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     scores are in double precision. NULL, zero and non-finite vectors take no
     part. A query with fewer other vectors gets all that its leaves hold; tables
     of at most one leaf are searched whole.
+
+    At most ``sample_size`` vectors are gathered on the driver to fit the tree. It
+    has a leaf for about every hundred of them, so raise it for very large tables
+    of clustered vectors: each visit then compares fewer.
     """
     rows = materialize(usable(vectors), "vectors")
-    sample = [r.embedding for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()]
+    sample = [r.embedding for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).collect()]
     out = "query_id long, rank int, vec_id long, score double"
     if not sample:
         return vectors.sparkSession.createDataFrame([], out)
