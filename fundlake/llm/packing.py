@@ -70,7 +70,9 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 
 def curve_keys(texts: list[str]) -> np.ndarray:
-    places = np.stack([hashed_vector(t) for t in texts]) @ projection()
+    # One text at a time, so that a batch of short texts doesn't become a large matrix.
+    directions = projection()
+    places = np.stack([hashed_vector(t) @ directions for t in texts])
     top = (1 << BITS) - 1
     return hilbert_keys(np.clip((places + 4) / 8 * top, 0, top).astype(np.int64))
 
@@ -110,7 +112,7 @@ def pack(
         encoder, at = word_encoder(tokenizer, spaced), 0
         base, end = TaskContext.get().partitionId() << SEQUENCE_BITS, np.array([end_id], "<u4").tobytes()
         for whole in batches:
-            for batch in slices(whole, 1):
+            for batch in slices(whole, 1, 2 << 20):
                 made = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
                 pieces = []
                 for doc, ids in zip(batch.column(0).to_pylist(), made):
