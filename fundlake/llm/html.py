@@ -3,8 +3,8 @@
 A parser turns each page into blocks of text and leaves out what markup names as
 menus, adverts, forms and the like. Where a page marks its article, that is the
 main text. Elsewhere the host decides: the token streams of its pages are put into
-suffix arrays, long substrings that repeat on distinct pages are boilerplate, and
-the runs of blocks that they don't cover are kept.
+suffix arrays, substrings that repeat on a good part of its distinct pages are
+boilerplate, and the runs of blocks that they don't cover are kept.
 """
 
 from __future__ import annotations
@@ -20,12 +20,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.common import slices
+from fundlake.llm.common import join_narrow, slices
 from fundlake.sources.store import materialize
 
 #: Tokens of a repeated substring, at least.
 REPEAT = 8
 
+#: A repeated substring is boilerplate if it lies on this share of the host's distinct
+#: pages and on this many. What only two pages share may be one article with a new date.
+SHARE, PAGES = 0.25, 3
+
 #: Tokens put into one suffix array, about.
 ARRAY_TOKENS = 1_000_000
 
@@ -200,9 +204,10 @@ def extract(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row; ``text`` joins the blocks by
     an empty line.
 
-    A NULL or empty page, or one without text, gives an empty text. Equal rows of
-    one ``page_id`` aren't distinct pages, so they don't make boilerplate of each
-    other. Pages without a host in their URL count as one host's.
+    A NULL or empty page, or one without text, gives an empty text. Pages of a host
+    with equal blocks count as one, whatever their ``page_id`` and URL, so copies of
+    an article don't make boilerplate of it. Pages without a host in their URL count
+    as one host's.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,8 +228,11 @@ def extract(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"://([^/?#]*)", 1))
     loose = parsed.where("not marked and size(blocks) > 0").select("row", "page_id", host.alias("host"), "blocks")
     prefixes = loose.select("row", "host", "blocks").mapInPandas(host_prefixes, "prefix long, row long, at long")
-    named = prefixes.join(loose.select("row", F.xxhash64("page_id").alias("page")), "row")
-    repeated = named.groupBy("prefix").agg(F.min("page").alias("a"), F.max("page").alias("b")).where("a < b").select("prefix")
+    contents = loose.select("row", F.xxhash64("host").alias("site"), F.xxhash64("blocks").alias("content"))
+    sites = contents.select("site", "content").distinct().groupBy("site").agg(F.count("*").alias("pages"))
+    holders = prefixes.select("prefix", "row").join(contents, "row").select("prefix", "site", "content").distinct()
+    shared = holders.groupBy("prefix", "site").agg(F.count("*").alias("n")).where(F.col("n") >= PAGES)
+    repeated = join_narrow(shared, sites, "site", "inner").where(F.col("n") >= SHARE * F.col("pages")).select("prefix")
     covered = prefixes.join(repeated, "prefix").groupBy("row").agg(F.collect_list("at").alias("repeats"))
 
     def clean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

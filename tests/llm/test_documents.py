@@ -35,6 +35,17 @@ def test_pages_of_one_host_without_an_article(spark):
     assert html.extract(pages.limit(0)).count() == 0
 
 
+def test_articles_under_several_page_ids_stay_whole(spark):
+    # Pages made up for the test: one article twice, once more with a new date, and a phrase that two others share.
+    menu, article = (" ".join(f"{w}{i}" for i in range(n)) for w, n in (("menu", 10), ("word", 60)))
+    phrase = "as far as anyone in the town can remember"
+    bodies = [article, article, article + " today", f"red {phrase} red", f"blue {phrase} blue"] + [f"{i} is the number" for i in range(5)]
+    rows = [(i, f"http://a.org/x?from={i}", f"<div>{menu}</div><div>{b}</div>") for i, b in enumerate(bodies)]
+    rows += [(i, f"http://b.org/x?from={i}", f"<div>{article}</div>") for i in (20, 21)]
+    got = {r.page_id: r.text for r in html.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict(enumerate(bodies)) | {20: article, 21: article}
+
+
 def test_globs_and_site_rules(spark):
     automaton = GlobAutomaton(["*.a/**", "x*y", "**z", "long" * 40 + "*", ""])
     urls = [".a/b", "b.a/", "b/.a/", "xy", "x/y", "x1y", "a/z", "long" * 40, "long" * 39, ""]
