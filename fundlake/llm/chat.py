@@ -44,10 +44,10 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     rows = turns.where(F.col("pair_id").isNotNull() & F.col("side").isin("chosen", "rejected")).select(
         "pair_id", "side",
         F.struct("turn", F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("t"),
-    )
+    ).distinct()  # before a pair's turns meet in one task, which many copies would outgrow
 
     def side(name: str) -> Column:
-        own = F.array_sort(F.array_distinct(F.collect_list(F.when(F.col("side") == name, F.col("t")))))
+        own = F.array_sort(F.collect_list(F.when(F.col("side") == name, F.col("t"))))
         return F.transform(own, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias(name)
 
     pairs = rows.groupBy("pair_id").agg(side("chosen"), side("rejected"))

@@ -77,6 +77,17 @@ def test_preference_pairs(spark):
     assert format_preferences(turns.limit(0)).count() == 0
 
 
+def test_copies_of_turns_go_before_a_pair_is_collected(spark):
+    # A conversation made up for the test, one turn of it repeated very often.
+    rows = [(1, "chosen", i % 2, "user", "hi") for i in range(5000)]
+    turns = spark.createDataFrame(rows, "pair_id long, side string, turn long, role string, text string")
+    pairs = format_preferences(turns)
+    assert [len(r.chosen) for r in pairs.collect()] == [4]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    collected = next(i for i, line in enumerate(plan) if "collect_list" in line)
+    assert any("Aggregate [pair_id" in line and "side" in line for line in plan[collected + 1 :])
+
+
 def test_quality_counts_and_hosts(spark):
     text = "a b c a b c\nx\nx\n \n#* é\x1cf"
     assert list(measure([text, ""])) == [
