@@ -97,7 +97,8 @@ def encode_texts(texts: list[str], tokenizer: str = WORD_TOKENIZER, leaf: int =
     """Ids of whole texts. Words longer than a leaf go through the tree, the
     text between them through the word encoder."""
     words = word_encoder(tokenizer, False)
-    long_run = re.compile(r"\S{%d,}" % (leaf + 1))
+    # Python takes the four separators for white space, the tokenizer doesn't.
+    long_run = re.compile(r"[\S\x1c-\x1f]{%d,}" % (leaf + 1))
     plain, order = [], []
     for text in texts:
         parts, at = [], 0

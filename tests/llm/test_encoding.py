@@ -45,6 +45,7 @@ def test_tree_concatenation_is_exact(text, leaf):
 def test_tree_concatenation_of_long_runs_in_text():
     # Runs made up for the test.
     texts = [*ODD, "the " + "thereinstation" * 900 + ", end", "=" * 5000 + "<|endoftext|>" + "ha" * 3000, "é\U0001f600" * 400]
+    texts += ["." * 70 + c + tail for c in "\x1c\x1d\x1e\x1f\x85\xa0\u2028" for tail in ("", "." * 9, "x" * 70)]
     got = encode_texts(texts)
     assert [x.tolist() for x in got] == [library(WORD_TOKENIZER, t) for t in texts]
 
