@@ -115,14 +115,18 @@ def candidates(text: str) -> tuple[int, dict[int, list[tuple[int, int, np.ndarra
     for i, (a, _) in enumerate(tokens):
         if not (text[a].isalnum() or text[a] == "+"):
             continue
-        for j in range(i + 1, min(len(tokens), i + LONGEST) + 1):
+        last = min(len(tokens), i + LONGEST)
+        at_ahead = ats[last] > ats[i]  # letters and long numbers may still begin an address
+        for j in range(i + 1, last + 1):
             b, n = tokens[j - 1][1], digits[j] - digits[i]
             if not text[b - 1].isalnum():
                 continue
             if ats[j] > ats[i]:
                 kinds = (0,) if ats[j] == ats[i] + 1 and dots[j] > dots[i] else ()
             elif letters[j] > letters[i]:
-                break
+                if not at_ahead:
+                    break
+                kinds = ()
             else:
                 kinds = [1] * (dots[j] - dots[i] == 3) + [2] * (13 <= n <= 19) + [3] * (text[a] == "+" and 8 <= n <= 15)
             for kind in kinds:
@@ -130,7 +134,7 @@ def candidates(text: str) -> tuple[int, dict[int, list[tuple[int, int, np.ndarra
                 right = b < len(text) and (text[b].isalnum() or text[b] in "@_-")
                 features = [1, WHOLE[KINDS[kind]](text[a:b]), left, right, " " in text[a:b], (j - i) / LONGEST]
                 spans.setdefault(j, []).append((i, kind, np.array(features, float)))
-            if n > 19:
+            if n > 19 and not at_ahead:
                 break
     return len(tokens), spans
 

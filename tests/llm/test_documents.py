@@ -9,7 +9,7 @@ import fundlake.llm.html as html
 from fundlake.llm.chat import format_preferences
 from fundlake.llm.encoding import BYTE_TOKENIZER, load_tokenizer
 from fundlake.llm.packing import hilbert_keys, pack
-from fundlake.llm.pii import fit, find_spans, pattern_spans, redact, span_report
+from fundlake.llm.pii import best_spans, fit, find_spans, pattern_spans, redact, span_report
 from fundlake.llm.quality import host_verdicts, keep_good, measure, quality_report
 from fundlake.llm.urls import GlobAutomaton, judge_urls
 
@@ -130,6 +130,13 @@ def test_field_finds_what_patterns_miss_and_little_else(spark):
     assert span_report(docs.limit(0)).count() == 0
 
 
+def test_field_alone_finds_ordinary_addresses():
+    weights = fit(["john@example.com", "a.b@c.example.org,", "2.0", "12345678", "@x", "1.2.3.4"] * 20)
+    for address in ("mary@example.net", "x.y-z@mail.example.com", "1" * 20 + "a@example.com"):
+        assert best_spans(address, weights) == [("email", 0, len(address))]
+        assert best_spans(f"({address}) 2024", weights) == [("email", 1, len(address) + 1)]
+
+
 def test_hilbert_neighbours_are_adjacent():
     points = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     keys = hilbert_keys(points, bits=3)
