@@ -4,7 +4,8 @@ A k-means tree is fitted to a bounded sample, and every vector is put in its
 nearest leaf. A query goes down the tree best-bin-first: a priority queue holds
 the branches not taken yet, and the most promising is opened next. How many
 leaves a query visits is calibrated on the sample: visits widen until the sample's
-own queries find enough of their true neighbours.
+own queries find enough of their true neighbours. A query whose leaves hold too few
+vectors for its list opens further ones.
 """
 
 from __future__ import annotations
@@ -63,13 +64,15 @@ class Tree:
     def assign(self, points: np.ndarray) -> np.ndarray:
         return (points @ self.centers.T - (self.centers**2).sum(1) / 2).argmax(1)
 
-    def visited(self, query: np.ndarray, most: int) -> list[int]:
-        """Leaves in the order in which a best-bin-first search opens them."""
+    def visited(self, query: np.ndarray, visits: int, held: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """Leaves in the order in which a best-bin-first search opens them: ``visits``
+        of them, and more until they hold ``least`` vectors by the counts ``held``."""
         queue, found, tie = [(0.0, 0, self.root)], [], 0
-        while queue and len(found) < most:
+        while queue and (len(found) < visits or least > 0):
             _, _, node = heapq.heappop(queue)
             if node.leaf is not None:
                 found.append(node.leaf)
+                least -= 0 if held is None else held[node.leaf]
             for child in node.children:
                 tie += 1
                 heapq.heappush(queue, (-float(query @ child.center), tie, child))
@@ -110,8 +113,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, sample_size: int
 
     Both hold ``vec_id`` and ``embedding``. Ties go to the smaller ``vec_id``;
     scores are in double precision. NULL, zero and non-finite vectors take no
-    part. A query with fewer other vectors gets all that its leaves hold; tables
-    of at most one leaf are searched whole.
+    part. A list is shorter than ``k`` only if the table has fewer other vectors;
+    tables of at most one leaf are searched whole.
 
     At most ``sample_size`` vectors are gathered on the driver to fit the tree. It
     has a leaf for about every hundred of them, so raise it for very large tables
@@ -131,13 +134,16 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, sample_size: int
 
     def to_leaves(batches):
         for batch in batches:
-            yield batch.assign(leaves=[tree.visited(q, tree.visits) for q in batch["embedding"]])
+            yield batch.assign(leaves=[tree.visited(q, tree.visits, held, k + 1) for q in batch["embedding"]])
 
     # Equal vectors score alike, so only the k + 1 smallest ids of each can be among the nearest.
     alike = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = rows.withColumn("copy", F.row_number().over(alike)).where(F.col("copy") <= k + 1).drop("copy")
     columns = f"vec_id long, embedding {dict(rows.dtypes)['embedding']}"
     placed = materialize(distinct.mapInPandas(to_leaf, columns + ", leaf long"), "placed")
+    held = np.zeros(len(tree.leaves), int)
+    for leaf, n in placed.groupBy("leaf").count().collect():
+        held[leaf] = n
     # Equal queries are searched once, under the smallest id.
     asked = materialize(usable(queries), "queries")
     unique = asked.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")).select("vec_id", "embedding")

@@ -39,6 +39,15 @@ def test_fewer_candidates_than_asked_and_empty(spark):
     assert search(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_rare_vectors_beside_large_clusters_get_whole_lists(spark):
+    rows = [(i, [10.0 * (i % 7 == j) for j in range(7)] + [0.0]) for i in range(700)]
+    rows += [(i, [1.0] * 7 + [1000.0 + i]) for i in range(700, 703)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = found(search(table, table.where("vec_id % 50 = 0 or vec_id >= 700"), k=20))
+    assert {q: len(near) for q, near in got.items()} == dict.fromkeys([*range(0, 701, 50), 701, 702], 20)
+    assert [i for i, _ in got[700][:2]] == [702, 701]
+
+
 def test_recall_against_brute_force(spark):
     table = spark.read.parquet(data("sf0.1") + "/embeddings.parquet")
     got = found(search(table, table.where("vec_id % 10 = 0"), k=20))
