@@ -658,9 +658,8 @@ objects AS (SELECT *, json_keys(payload) AS keys FROM parsed WHERE is_object),
 ok AS (SELECT * FROM objects WHERE len(keys) = len(list_distinct(list_transform(keys, lambda k: lower(k))))),
 snapshot AS (
     SELECT o.run_id, o.symbol AS requested,
-        CASE WHEN list_filter(keys, lambda k: lower(k) = 'symbol')[1] IS NULL THEN o.symbol
-             ELSE json_extract_string(payload, '$."' || list_filter(keys, lambda k: lower(k) = 'symbol')[1] || '"')
-        END AS symbol,
+        coalesce(json_extract_string(payload,
+            '$."' || list_filter(keys, lambda k: lower(k) = 'symbol')[1] || '"'), o.symbol) AS symbol,
         r.started_at AS last_updated,
         {", ".join(_profile_field(n, k) for n, k in EQUITY_FIELDS)}
     FROM ok o JOIN runs r ON r.run_id = o.run_id)"""

@@ -13,15 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fundlake.contracts import LANDING_SCHEMAS, STORED_SCHEMAS
-from fundlake.sources.paths import exists
+from fundlake.sources.paths import exists, names
+
+
+def version_path(root: str, name: str, version: str) -> str:
+    """Where the versions of a rewritten table lie: each in a folder of its own.
+
+    The folder ``switched`` holds an empty file named after each version that
+    is complete. The last name is the table, so readers see either the rows from
+    before a rewrite or those after it, wherever the rewrite stops.
+    """
+    return os.path.join(root, f"{name}-versions", version)
 
 
 def table_path(root: str, name: str, fmt: str = "parquet", spark: SparkSession | None = None) -> str:
     """Location of table ``name`` under ``root``: ``name.<fmt>`` when that
     file or folder exists, else a folder called ``name``. With ``spark`` the
-    check goes through Hadoop's file system, so any URI works."""
+    check goes through Hadoop's file system, so any URI works, and a table that
+    was rewritten is found at its newest version (see :func:`version_path`)."""
     candidate = os.path.join(root, f"{name}.{fmt}")
     if spark is not None:
+        switched = names(spark, version_path(root, name, "switched"))
+        if switched:
+            return version_path(root, name, switched[-1])
         found = exists(spark, candidate)
     else:
         found = "://" in root or os.path.exists(candidate)

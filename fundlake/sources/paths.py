@@ -22,10 +22,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
-def rename(spark: SparkSession, path: str, to: str) -> None:
+def names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, sorted; none if it doesn't exist."""
     fs, p = _resolve(spark, path)
-    if not fs.rename(p, _resolve(spark, to)[1]):
-        raise OSError(f"{path} can't be renamed to {to}")
+    return sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -9,6 +9,7 @@ calls work on a JDBC database through :class:`JdbcStore`.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from fundlake.contracts import STORED_SCHEMAS
-from fundlake.sources.landing import read_with_schema, table_path
-from fundlake.sources.paths import exists, rename
+from fundlake.sources.landing import read_with_schema, table_path, version_path
+from fundlake.sources.paths import exists, names, touch
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -96,18 +97,17 @@ class TableStore:
     def replace(self, df: DataFrame, name: str, schema: StructType | None = None) -> None:
         """Rewrite a table from rows that may have been read from it.
 
-        The new contents are written beside the table and take its place by
-        renaming once they are complete, so a failed write leaves the table as
-        it was. The contents before stay as ``_<name>-before-<id>`` in the same
-        folder; drop them when they aren't needed any more.
+        The new contents are written as a further version of the table. One
+        empty file, created last, makes them the table; a rewrite that stops
+        anywhere before leaves the table as it was. Earlier contents stay where
+        they are; drop them when they aren't needed any more.
         """
-        path, run = self.path(name), uuid.uuid4().hex[:12]
-        folder, base = os.path.split(path)
-        fresh = os.path.join(folder, f"_{base}-new-{run}")
-        conform_for_storage(df, schema or STORED_SCHEMAS[name]).write.format(self.fmt).save(fresh)
-        if exists(self.spark, path):
-            rename(self.spark, path, os.path.join(folder, f"_{base}-before-{run}"))
-        rename(self.spark, fresh, path)
+        switched = version_path(self.root, name, "switched")
+        last = (names(self.spark, switched) or ["0"])[-1]
+        version = f"{int(last.split('-')[0]) + 1:06d}-{uuid.uuid4().hex[:12]}"
+        rows = conform_for_storage(df, schema or STORED_SCHEMAS[name])
+        rows.write.format(self.fmt).save(version_path(self.root, name, version))
+        touch(self.spark, os.path.join(switched, version))
 
 
 class TrialStore(TableStore):
@@ -117,18 +117,14 @@ class TrialStore(TableStore):
     def __init__(self, spark: SparkSession, root: str, source: str):
         super().__init__(spark, root)
         self.source = TableStore(spark, source)
-        self.replaced: set[str] = set()
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        if name in self.replaced or not self.source.exists(name):
+        rewritten = names(self.spark, version_path(self.root, name, "switched"))
+        if rewritten or not self.source.exists(name):
             return super().read(name, schema)
         given = conform_for_storage(self.source.read(name, schema), schema or STORED_SCHEMAS[name])
         return given.unionByName(super().read(name, schema)) if self.exists(name) else given
 
-    def replace(self, df: DataFrame, name: str, schema: StructType | None = None) -> None:
-        super().replace(df, name, schema)
-        self.replaced.add(name)
-
 
 class JdbcStore:
     """The same append-only store over a JDBC database."""
@@ -187,11 +183,20 @@ class CatalogStore:
         conform_for_storage(df, schema).write.mode("append").format("parquet").saveAsTable(self.name(table))
 
     def replace(self, df: DataFrame, table: str, schema: StructType | None = None) -> None:
-        """Rewrite a table from rows that may have been read from it
-        (materialized first, as in :meth:`TableStore.replace`)."""
+        """Rewrite a table from rows that may have been read from it.
+
+        They are written to a folder of their own, and the catalog then points
+        the table there in one step. The folder from before stays.
+        """
         schema = schema or STORED_SCHEMAS[table]
-        rows = materialize(conform_for_storage(df, schema))
-        rows.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
+        if not self.exists(table):
+            return self.append(df, table, schema)
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
+        where = described.where("col_name = 'Location'").first().data_type
+        fresh = re.sub("--[0-9a-f]{12}$", "", where) + f"--{uuid.uuid4().hex[:12]}"
+        conform_for_storage(df, schema).write.format("parquet").save(fresh)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{fresh}'")
+        self.spark.catalog.refreshTable(self.name(table))
 
 
 def trial_store(spark: SparkSession, source: str, label: str) -> TrialStore:

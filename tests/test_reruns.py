@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from fundlake.contracts import BALANCE, LANDING_SCHEMAS
 from fundlake.operators.profiles import flatten_profiles, parse_profiles, profile_quarantine
 from fundlake.plans import loads, scores
-from fundlake.sources.store import TableStore, new_store, scratch_dir, trial_store
+from fundlake.sources import store as store_module
+from fundlake.sources.store import CatalogStore, TableStore, new_store, scratch_dir, trial_store
 from fundlake.streaming import landings as streams
 
 
@@ -57,6 +58,65 @@ def test_rewrite_that_fails_midway_leaves_the_table_whole(spark):
     assert store.read(BALANCE.table).count() == 1
 
 
+@pytest.mark.parametrize("job", [
+    lambda spark, store: loads.dedupe_history(store),
+    lambda spark, store: loads.upsert_restatements(loads.read_cells(spark, data("sf0.001")), store),
+])
+@pytest.mark.parametrize("when", ["before the switch", "after the switch"])
+def test_rewrite_stopped_around_its_switch_can_be_repeated(spark, monkeypatch, job, when):
+    given = trial_store(spark, data("sf0.001"), "given").read(BALANCE.table)
+    expected, store = new_store(spark, "expected"), new_store(spark, "stopped")
+    for s in (expected, store):
+        s.append(given, BALANCE.table)
+    want = sorted(map(str, job(spark, expected).collect()))
+    before, switch = sorted(map(str, given.collect())), store_module.touch
+
+    def stop(*where):
+        if when == "after the switch":
+            switch(*where)
+        raise OSError("made up")
+
+    monkeypatch.setattr(store_module, "touch", stop)
+    with pytest.raises(OSError, match="made up"):
+        job(spark, store)
+    fresh = TableStore(spark, store.root)  # as another program would read it
+    assert sorted(map(str, fresh.read(BALANCE.table).collect())) == (want if when == "after the switch" else before)
+    monkeypatch.undo()
+    assert sorted(map(str, job(spark, store).collect())) == want != before
+
+
+def test_catalog_table_is_rewritten_by_pointing_it_elsewhere(spark):
+    store = CatalogStore(spark)
+    rows = trial_store(spark, data("sf0.001"), "given").read(BALANCE.table).distinct()
+    schema, name = BALANCE.schema, "rewritten_balance"
+    for given in (rows, rows.limit(5), store):
+        given = given.read(name, schema).limit(2) if given is store else given
+        n = given.count()
+        store.replace(given, name, schema)
+        assert store.read(name, schema).count() == n
+    store.append(rows.limit(1), name, schema)
+    assert store.read(name, schema).count() == 3
+
+
+def profile(fetch_id, symbol, payload, at=datetime(2024, 1, 1)):
+    return (fetch_id, 1, symbol, at, at, payload)
+
+
+def test_null_symbol_in_a_payload_gives_the_requested_ticker(spark, tmp_path):
+    schemas, at = LANDING_SCHEMAS, datetime(2024, 1, 1)
+    payloads = spark.createDataFrame([  # made up for the test
+        profile(1, "AA", '{"symbol": null, "marketCap": 5}'), profile(2, "BB", '{"Symbol": "B2"}'), profile(3, "CC", "{}"),
+    ], schemas["profile_payloads"])
+    runs = spark.createDataFrame([(1, "equity_info", at, at, "complete")], schemas["load_runs"])
+    listed = spark.createDataFrame([("AA",), ("BB",), ("CC",)], "symbol string")
+    loaded = loads.run_snapshot_load(listed, payloads, runs, new_store(spark, "null-symbol")).rows
+    payloads.write.parquet(str(tmp_path / "landed"))
+    landed = spark.readStream.schema(schemas["profile_payloads"]).parquet(str(tmp_path / "landed"))
+    streamed = streams.run_profile_stream(spark, landed, listed, runs, str(tmp_path / "work"))
+    for rows in (loaded, streamed):
+        assert sorted((r.symbol, r.marketcap) for r in rows.collect()) == [("AA", 5), ("B2", 0), ("CC", 0)]
+
+
 def test_late_payload_replaces_the_stored_snapshot_row_after_a_restart(spark, tmp_path):
     # Payloads made up for the test; the third is deliberately invalid.
     run_at = datetime(2024, 1, 5)
