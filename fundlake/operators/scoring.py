@@ -73,6 +73,11 @@ def _score(df: DataFrame) -> DataFrame:
     return df.withColumn("alt_z", z).withColumn("altz_rank", score_zone("alt_z"))
 
 
+def score_versions(balance: DataFrame, income: DataFrame, market: DataFrame) -> DataFrame:
+    """The score of each combination of a company's given versions."""
+    return _score(balance.join(income, "symbol").join(market, "symbol")).select(*SCORE_COLUMNS)
+
+
 def altman_z(
     balance: DataFrame, income: DataFrame, equity: DataFrame, positive_only: bool = True
 ) -> DataFrame:
@@ -84,9 +89,7 @@ def altman_z(
     """
     bal = balance.select("symbol", *BALANCE_MEASURES).distinct()
     inc = income.select("symbol", *INCOME_MEASURES).distinct()
-    cur = market_versions(equity)
-    joined = bal.join(inc, "symbol").join(cur, "symbol")
-    scored = _score(joined).select(*SCORE_COLUMNS)
+    scored = score_versions(bal, inc, market_versions(equity))
     if positive_only:
         return scored.where(F.col("alt_z") > 0).orderBy(F.col("alt_z").desc())
     return scored.orderBy(F.col("alt_z").desc_nulls_first())

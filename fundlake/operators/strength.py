@@ -63,9 +63,10 @@ def zone_transitions(balance: DataFrame, income: DataFrame, equity: DataFrame) -
     return counts.groupBy("from_at", "to_at", "from_rank", "to_rank").agg(F.count(F.lit(1)).alias("companies"))
 
 
-def zone_returns(balance: DataFrame, income: DataFrame, equity: DataFrame) -> DataFrame:
-    """Change of market value up to the next snapshot, by zone at the earlier
-    one. A market value of 0 stands for an absent one, and drops the company."""
+def value_changes(equity: DataFrame) -> DataFrame:
+    """``symbol, from_at, to_at, change``: the change of each company's market
+    value from one snapshot to the next. A value of 0 stands for an absent one;
+    such a company is left out, as is one that the next snapshot lacks."""
     w = Window.partitionBy("symbol").orderBy("from_at")
     values = scoring.snapshot_rows(equity).select(
         "symbol", F.col("last_updated").alias("from_at"), F.col("marketcap").cast("double").alias("value")
@@ -73,11 +74,16 @@ def zone_returns(balance: DataFrame, income: DataFrame, equity: DataFrame) -> Da
     values = values.select(
         "*", F.lead("from_at").over(w).alias("to_at"), F.lead("value").over(w).alias("next_value")
     ).where((F.col("value") != 0) & (F.col("next_value") != 0))
-    change = F.col("next_value") / F.col("value") - 1
     moves = values.join(consecutive_times(equity), ["from_at", "to_at"], "left_semi")
-    moves = moves.join(_zones(balance, income, equity), ["symbol", "from_at"])
+    return moves.select("symbol", "from_at", "to_at", (F.col("next_value") / F.col("value") - 1).alias("change"))
+
+
+def zone_returns(balance: DataFrame, income: DataFrame, equity: DataFrame) -> DataFrame:
+    """Change of market value up to the next snapshot, by zone at the earlier one."""
+    moves = value_changes(equity).join(_zones(balance, income, equity), ["symbol", "from_at"])
     return moves.groupBy("from_at", "to_at", "altz_rank").agg(
-        F.count(F.lit(1)).alias("companies"), F.avg(change).alias("mean_change"), count_true(change < 0).alias("losers")
+        F.count(F.lit(1)).alias("companies"), F.avg("change").alias("mean_change"),
+        count_true(F.col("change") < 0).alias("losers"),
     )
 
 

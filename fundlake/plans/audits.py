@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.contracts import EQUITY_TABLE, STATEMENTS
-from fundlake.operators import history, loading, scoring
+from fundlake.operators import figures, history, loading, renames, scoring, timeline
 from fundlake.operators.cells import fetch_facts, newest_fetches, newest_only
 from fundlake.operators.common import table_max, union_all, with_dataset
 from fundlake.operators.universe import universe as universe_of
@@ -186,3 +186,18 @@ def latest_fundamentals(spark: SparkSession, root: str) -> DataFrame:
         "cashflow_period", "operating_cash_flow", "free_cash_flow", "snapshot_at", "shortname",
         "sector", "marketcap",
     )
+
+
+def item_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every value of every stored line item with the time span in which it was the newest known."""
+    return timeline.item_history(read_cells(spark, root))
+
+
+def renamed_companies(spark: SparkSession, root: str) -> DataFrame:
+    """What became of tickers that left the snapshots: listed, gone, or renamed."""
+    return renames.renamed_companies(_universe(spark, root), read_stored(spark, root, "equity_info"))
+
+
+def value_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched figures far outside what the company usually reports for the line item."""
+    return figures.value_outliers(read_cells(spark, root))

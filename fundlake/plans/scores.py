@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.operators import scoring, strength
+from fundlake.functions.columns import clean_symbol
+from fundlake.operators import figures, risk, scoring, strength
 from fundlake.operators.universe import universe
 from fundlake.sources.landing import read_cells, read_constituents, read_load_runs, read_stored
 
@@ -121,3 +122,19 @@ def equity_versions(spark: SparkSession, root: str) -> DataFrame:
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The rows of the newest snapshot run, all columns, repeats kept."""
     return scoring.latest_snapshot(read_stored(spark, root, "equity_info"))
+
+
+def fitted_score(spark: SparkSession, root: str) -> DataFrame:
+    """Each company's risk of a fall in market value, from weights fitted to the falls known at each snapshot."""
+    return risk.fitted_scores(*_inputs(spark, root)).scores
+
+
+def beneish_m_score(spark: SparkSession, root: str) -> DataFrame:
+    """Beneish's test for managed earnings, for every company's newest quarter."""
+    return figures.beneish_m_score(read_cells(spark, root))
+
+
+def sector_results(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and net income of the index and its sectors per calendar quarter, with growth."""
+    listed = read_constituents(spark, root).withColumn("symbol", clean_symbol("symbol"))
+    return figures.sector_results(listed, read_stored(spark, root, "income_sheet"))
