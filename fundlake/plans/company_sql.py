@@ -30,11 +30,13 @@ newest AS (
         AND f.period = m.period AND f.known_at <= m.known_from
     QUALIFY row_number() OVER (PARTITION BY m.statement, m.symbol, m.period, m.known_from
         ORDER BY f.fetched_at DESC, f.fetch_id DESC) = 1),
-long AS (SELECT statement, symbol, period, known_from, unnest(items) AS item FROM newest),
+entries AS (SELECT statement, symbol, period, known_from, unnest(items) AS item FROM newest),
+values_then AS (
+    SELECT *, row_number() OVER w AS n, lag(item.value) OVER w AS last FROM entries
+    WINDOW w AS (PARTITION BY statement, symbol, period, item.column_name ORDER BY known_from)),
 changed AS (
-    SELECT statement, symbol, period, item.column_name AS column_name, item.value AS value, known_from FROM long
-    QUALIFY row_number() OVER w = 1 OR item.value IS DISTINCT FROM lag(item.value) OVER w
-    WINDOW w AS (PARTITION BY statement, symbol, period, item.column_name ORDER BY known_from))
+    SELECT statement, symbol, period, item.column_name AS column_name, item.value AS value, known_from
+    FROM values_then WHERE n = 1 OR item.value IS DISTINCT FROM last)
 SELECT *, lead(known_from) OVER (PARTITION BY statement, symbol, period, column_name ORDER BY known_from) AS known_to
 FROM changed
 """

@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("f", float(f"{v:.9g}"))
+        return ("f", float(f"{v:.9g}") + 0.0)  # -0.0 equals 0.0
     if isinstance(v, datetime):
         return ("t", v.replace(tzinfo=None).isoformat())
     if v is None:
