@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.llm import bpe_tree, html, neighbours, packing, pii, quality, simhash, token_files, urls
+from fundlake.llm import (
+    bpe_tree,
+    filter_audit,
+    html,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    simhash,
+    token_files,
+    urls,
+    vector_duplicates,
+)
 from fundlake.llm.common import read_table
 
 
@@ -52,3 +64,13 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = read_table(spark, root, "embeddings")
     return neighbours.search(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five document filters removes at each step of every order."""
+    return filter_audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of every embedding whose cosine with another is at least 0.9."""
+    return vector_duplicates.near_duplicates(read_table(spark, root, "embeddings"))
