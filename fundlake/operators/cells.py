@@ -73,6 +73,33 @@ def usable_cells(groups: DataFrame) -> DataFrame:
     return groups.where(F.col("column_name").isNotNull() & (F.col("cells") == 1))
 
 
+def newest_period_cells(cells: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The usable cell groups of the newest fetch (greatest fetched_at, then
+    fetch_id) that has any for each (statement, symbol, period), or only for the
+    periods in ``wanted``, a narrow table with some of these columns.
+
+    The fetches are chosen from a few narrow columns, so the cells of all others
+    are dropped where they are read. Only where every name of a chosen fetch's
+    period collides, which is rare, are the cells of older fetches read for it.
+    """
+    key = ["statement", "symbol", "period"]
+    real = cells.where(F.col("item").isNotNull() & F.col("period").isNotNull())
+    if wanted is not None:
+        real = real.join(wanted, wanted.columns, "left_semi")
+    newest = materialize(real.groupBy(*key).agg(
+        F.max(F.struct("fetched_at", "fetch_id")).alias("newest")
+    ).select(*key, "newest.fetch_id"), "newest_periods")
+    chosen = real.join(newest.select("fetch_id", "period"), ["fetch_id", "period"], "left_semi")
+    groups = materialize(usable_cells(cell_groups(by_fetch(chosen))), "newest_period_cells")
+    lost = newest.select(*key).join(groups, key, "left_anti")
+    if lost.isEmpty():
+        return groups
+    older = usable_cells(cell_groups(by_fetch(real.join(lost, key, "left_semi"))))
+    order = Window.partitionBy(*key).orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
+    ranked = older.withColumn("_rank", F.dense_rank().over(order)).where(F.col("_rank") == 1)
+    return groups.unionByName(ranked.drop("_rank"))
+
+
 def normalized_cells(cells: DataFrame) -> DataFrame:
     """Validated long cells: one row per (fetch, period, column name), with
     repeats removed, NaN made NULL and name collisions left out."""

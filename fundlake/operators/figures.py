@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundlake.contracts import BALANCE, CASHFLOW, INCOME
 from fundlake.functions.columns import month_number, safe_ratio
-from fundlake.operators.cells import by_fetch, cell_groups, normalized_cells, usable_cells
+from fundlake.operators.cells import newest_period_cells, normalized_cells
 from fundlake.operators.common import desc_nulls_last, newest_per
 
 
@@ -44,12 +44,10 @@ def value_outliers(cells: DataFrame, periods: int = 5, spreads: float = 20) -> D
 def newest_items(cells: DataFrame, statement: str, columns: tuple[str, ...]) -> DataFrame:
     """Per (symbol, period) of a statement, the given line items (stored or not)
     of the newest fetch with items for that period; NULL where it lacks them."""
-    groups = usable_cells(cell_groups(by_fetch(cells.where(F.col("statement") == statement))))
-    wide = groups.where(F.col("period").isNotNull()).groupBy("fetch_id", "fetched_at", "symbol", "period").agg(
+    groups = newest_period_cells(cells.where(F.col("statement") == statement))
+    return groups.groupBy("symbol", "period").agg(
         *[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(c) for c in columns]
     )
-    newest = wide.groupBy("symbol", "period").agg(F.max(F.struct("fetched_at", "fetch_id", *columns)).alias("newest"))
-    return newest.select("symbol", "period", *[f"newest.{c}" for c in columns])
 
 
 def beneish_m_score(cells: DataFrame) -> DataFrame:

@@ -123,23 +123,14 @@ def restatements_long(stored_tables: dict, groups: DataFrame) -> DataFrame:
     """Stored values that differ from the newest fetch of the same period,
     for several statement tables in one pass over the cells.
 
-    ``stored_tables`` maps a contract to its stored history; ``groups`` are
-    usable cell groups (one row per fetch, period and column name, see
-    :func:`fundlake.operators.cells.usable_cells`) of all statement kinds.
-    Per (statement, symbol, period) only the cells of the fetch with the
-    greatest fetched_at, then fetch_id, are kept: ``dense_rank() = 1``, which
-    Spark trims on each partition before the shuffle, so a ticker fetched far
-    more often than others stays bounded. Those cells become one small map per
-    period; each stored key with exactly one distinct row meets it as one row,
-    and only then are its values taken apart and looked up in the map, a missing
-    cell reading as 0.0 as it would when conformed. The cells are consumed by one chain, so they are scanned
-    and shuffled once.
+    ``stored_tables`` maps a contract to its stored history; ``groups`` are the
+    newest usable cells of each period (see
+    :func:`fundlake.operators.cells.newest_period_cells`) of all statement kinds.
+    They become one small map per period; each stored key with exactly one
+    distinct row meets it as one row, and only then are its values taken apart
+    and looked up in the map, a missing cell reading as 0.0 as it would when conformed.
     """
-    w = Window.partitionBy("statement", "symbol", "period").orderBy(
-        F.col("fetched_at").desc(), F.col("fetch_id").desc()
-    )
-    newest = groups.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") == 1)
-    maps = newest.groupBy("statement", "symbol", "period").agg(
+    maps = groups.groupBy("statement", "symbol", "period").agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", "value"))).alias("_cells")
     )
     wide = []

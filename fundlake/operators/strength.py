@@ -22,7 +22,7 @@ from fundlake.functions.columns import (
     weighted_terms,
 )
 from fundlake.operators import scoring
-from fundlake.operators.cells import conformed
+from fundlake.operators.cells import conformed, newest_period_cells, pivot_contract
 from fundlake.operators.common import newest_per
 
 #: Inputs of the Z-score by name, and those it divides by.
@@ -120,12 +120,14 @@ def unscored_companies(universe: DataFrame, balance: DataFrame, income: DataFram
     )
 
 
-def newest_conformed(cells: DataFrame, contract: StatementContract, columns: tuple[str, ...]) -> DataFrame:
+def newest_conformed(
+    cells: DataFrame, contract: StatementContract, columns: tuple[str, ...], wanted: DataFrame | None = None
+) -> DataFrame:
     """Per (symbol, period), the given columns of the fetch with the greatest
     fetched_at, then fetch_id, among those that hold the period."""
-    rows = conformed(cells, replace(contract, columns=columns)).where(F.col("last_updated").isNotNull())
-    newest = newest_per(rows, ["symbol", "last_updated"], [F.col("fetched_at").desc(), F.col("fetch_id").desc()])
-    return newest.select("symbol", "last_updated", *columns)
+    newest = newest_period_cells(cells.where(F.col("statement") == contract.statement), wanted)
+    rows = pivot_contract(newest, replace(contract, columns=columns), ["symbol", "period"])
+    return rows.withColumnRenamed("period", "last_updated")
 
 
 def restated_scores(cells: DataFrame, balance: DataFrame, income: DataFrame, equity: DataFrame) -> DataFrame:
@@ -142,7 +144,8 @@ def restated_scores(cells: DataFrame, balance: DataFrame, income: DataFrame, equ
         ("income", INCOME, scoring.newest_income(income), scoring.INCOME_MEASURES),
     ):
         period, new = f"{name}_period", f"_{name}"
-        fetched = newest_conformed(cells, contract, measures).select(
+        scored = stored.select("symbol", F.col("last_updated").alias("period"))
+        fetched = newest_conformed(cells, contract, measures, scored).select(
             "symbol", F.col("last_updated").alias(period), F.struct(*measures).alias(new)
         )
         df = df.join(stored.select("symbol", F.col("last_updated").alias(period), *measures), "symbol")

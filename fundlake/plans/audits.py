@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fundlake.contracts import EQUITY_TABLE, STATEMENTS
 from fundlake.operators import figures, history, loading, renames, scoring, timeline
-from fundlake.operators.cells import fetch_facts, newest_fetches, newest_only
+from fundlake.operators.cells import fetch_facts, newest_fetches, newest_only, newest_period_cells
 from fundlake.operators.common import table_max, union_all, with_dataset
 from fundlake.operators.universe import universe as universe_of
 from fundlake.sources.landing import read_cells, read_constituents, read_load_runs, read_stored
@@ -130,11 +130,8 @@ def ttm_income(spark: SparkSession, root: str) -> DataFrame:
 def restatement_report(spark: SparkSession, root: str) -> DataFrame:
     """Stored values that differ from the newest fetch of the same period,
     for all three statement tables from one pass over the cells."""
-    from fundlake.operators.cells import by_fetch, cell_groups, usable_cells
-
-    groups = usable_cells(cell_groups(by_fetch(read_cells(spark, root))))
     stored = {c: read_stored(spark, root, c.table) for c in STATEMENTS}
-    return history.restatements_long(stored, groups)
+    return history.restatements_long(stored, newest_period_cells(read_cells(spark, root)))
 
 
 def coverage_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -29,7 +29,7 @@ from fundlake.contracts import (
     schema_of,
 )
 from fundlake.operators import loading, profiles, scoring
-from fundlake.operators.cells import by_fetch, cell_groups, newest_only
+from fundlake.operators.cells import by_fetch, cell_groups, newest_only, newest_period_cells, pivot_contract
 from fundlake.operators.common import union_all
 from fundlake.operators.universe import universe as universe_of
 from fundlake.sources.landing import (
@@ -322,16 +322,8 @@ def upsert_restatements(
     then fetch_id, replaces the stored rows; stored rows for keys no fetch
     holds stay (rows with no period included), repeats removed.
     """
-    from pyspark.sql import Window
-
-    from fundlake.operators.cells import pivot_contract, usable_cells
-
     stored = store.read(contract.table)
-    groups = usable_cells(loading.statement_groups(cells, contract))
-    # Only the newest fetch's cells of each (symbol, period) are pivoted;
-    # dense_rank() = 1 is trimmed on each partition before the shuffle.
-    w = Window.partitionBy("symbol", "period").orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
-    newest = groups.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") == 1)
+    newest = newest_period_cells(cells.where(F.col("statement") == contract.statement))
     fetched = materialize(pivot_contract(newest, contract, ["symbol", "period"]).select(
         "symbol", F.col("period").alias("last_updated"), *contract.columns
     ), "fetched")

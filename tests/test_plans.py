@@ -7,10 +7,10 @@ import pytest
 from comparison import data
 
 from fundlake.contracts import BALANCE
-from fundlake.operators import loading
+from fundlake.operators import loading, profiles
 from fundlake.operators.universe import universe
 from fundlake.plans import audits, landings, scores
-from fundlake.sources.landing import read_cells, read_constituents, read_stored
+from fundlake.sources.landing import read_cells, read_constituents, read_load_runs, read_profiles, read_stored
 
 JOBS = [
     scores.altman_z, scores.altman_z_latest, scores.altman_z_by_snapshot, scores.zone_changes,
@@ -79,7 +79,7 @@ def test_older_fetches_are_dropped_before_the_shuffle(spark, root):
 
 
 @pytest.mark.parametrize(
-    "job", [landings.profile_quarantine, landings.profile_contract_audit, landings.run_summary, landings.late_fetches],
+    "job", [landings.flatten_profiles, landings.profile_quarantine, landings.profile_contract_audit, landings.run_summary, landings.late_fetches],
     ids=lambda j: j.__name__,
 )
 def test_no_payload_is_shuffled(spark, root, job):
@@ -88,6 +88,13 @@ def test_no_payload_is_shuffled(spark, root, job):
     assert sent and not any("payload#" in line for line in sent)
 
 
+def test_snapshot_load_shuffles_no_payload(spark, root):
+    listed = universe(read_constituents(spark, root))
+    plan = plan_of(profiles.snapshot_rows_for_runs(listed, read_profiles(spark, root), read_load_runs(spark, root)))
+    lines = plan.split("\n")
+    assert not any("payload#" in below or "doc#" in below for line, below in zip(lines, lines[1:]) if "Exchange" in line)
+
+
 def test_late_fetches_read_no_payload(spark, root):
     assert "payload:string" not in plan_of(landings.late_fetches(spark, root))
 
