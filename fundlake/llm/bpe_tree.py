@@ -1,7 +1,11 @@
 """Byte-pair encoding of long unsplit text by tree concatenation, and decoding.
 
-A long run without a split point is one piece to the merges, so it can't be cut
-freely. Here it is halved down to short leaves, the leaves are encoded together,
+A text is halved anywhere, down to leaves of bounded length, and each leaf is encoded
+by itself. Around each join, the tokens of a window are replaced by those of its
+text encoded anew; the window grows on both sides to the next white space, which
+no token crosses, so there the halves agree.
+
+A long run without white space is one piece to the merges. It is halved too, the leaves are encoded together,
 and the halves are joined bottom-up: the tokens around a join are encoded again
 in a growing window until the window's tokens and their neighbours on both sides
 agree. A token sequence in which every neighbouring pair encodes to itself is
@@ -21,11 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fundlake.llm.common import slices
-from fundlake.llm.encoding import WORD_TOKENIZER, load_tokenizer, tokenizer_path, word_encoder
+from fundlake.llm.encoding import WORD_TOKENIZER, WordEncoder, load_tokenizer, tokenizer_path, word_encoder
 
 #: Characters of a leaf. Pieces up to this length are encoded whole.
 LEAF = 64
 
+#: Characters of a leaf of text.
+SPAN = 1024
+
 END = "</w>"
 
 
@@ -93,10 +100,38 @@ def tree_encoder(name: str, leaf: int) -> TreeEncoder:
     return TreeEncoder(name, leaf)
 
 
-def encode_texts(texts: list[str], tokenizer: str = WORD_TOKENIZER, leaf: int = LEAF) -> list[np.ndarray]:
-    """Ids of whole texts. Words longer than a leaf go through the tree, the
-    text between them through the word encoder."""
-    words = word_encoder(tokenizer, False)
+def encode_halves(texts: list[str], words: WordEncoder, span: int, longest: int) -> list[bytes]:
+    """Ids of texts whose runs without white space have at most ``longest``
+    characters, joined from leaves of at most ``span``."""
+    leaves, windows, shape = [], [], []
+    touching = re.compile(r"[\S\x1c-\x1f]*")
+    for text in texts:
+        parts = [text]
+        while len(parts[-1]) > span:
+            parts = [half for p in parts for half in (p[: len(p) // 2], p[len(p) // 2 :])]
+        shape.append(len(parts))
+        leaves += parts
+        for left, right in zip(parts, parts[1:]):
+            before = touching.match(left[: -longest - 1 : -1])[0][::-1]
+            after = touching.match(right[:longest])[0]
+            windows += [before, after, before + after] if before and after else ["", "", ""]
+    made, anew = iter(words.encode(leaves)), iter(words.encode(windows))
+    out = []
+    for count in shape:
+        ids = [next(made)]
+        for _ in range(count - 1):
+            before, after, window = next(anew), next(anew), next(anew)
+            ids[-1] = ids[-1][: len(ids[-1]) - len(before)]
+            ids += [window, next(made)[len(after) :]]
+        out.append(b"".join(ids))
+    return out
+
+
+def encode_texts(
+    texts: list[str], tokenizer: str = WORD_TOKENIZER, leaf: int = LEAF, span: int = SPAN
+) -> list[np.ndarray]:
+    """Ids of whole texts. Runs without white space that are longer than ``leaf``
+    are joined from leaves of that length, the text between them from leaves of ``span``."""
     # Python takes the four separators for white space, the tokenizer doesn't.
     long_run = re.compile(r"[\S\x1c-\x1f]{%d,}" % (leaf + 1))
     plain, order = [], []
@@ -109,7 +144,8 @@ def encode_texts(texts: list[str], tokenizer: str = WORD_TOKENIZER, leaf: int =
         parts.append((False, len(plain)))
         plain.append(text[at:])
         order.append(parts)
-    made = [np.frombuffer(b, "<u4") for b in words.encode(plain)]
+    # A leaf longer than any run holds one end of a run at most.
+    made = [np.frombuffer(b, "<u4") for b in encode_halves(plain, word_encoder(tokenizer, False), max(span, 2 * leaf + 2), leaf)]
     tree = tree_encoder(tokenizer, leaf) if len(plain) > len(texts) else None
     return [
         np.concatenate([np.array(tree.encode(x), "<u4") if long else made[x] for long, x in parts])

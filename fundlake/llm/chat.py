@@ -11,13 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def harmless(text: Column) -> Column:
+    """Text in which no marker can be read: its ``<|`` becomes ``< |``."""
+    return F.replace(text, F.lit("<|"), F.lit("< |"))
+
+
 def header(role: Column) -> Column:
-    return F.concat(F.lit("<|"), role, F.lit("|>\n"))
+    return F.concat(F.lit("<|"), harmless(role), F.lit("|>\n"))
 
 
 def rendered(turn: Column) -> Column:
     """A turn as text: its role on a line, the words, and an end mark."""
-    return F.concat(header(turn["role"]), turn["text"], F.lit("<|end|>\n"))
+    return F.concat(header(turn["role"]), harmless(turn["text"]), F.lit("<|end|>\n"))
 
 
 def segments(turns: Column) -> Column:
@@ -25,7 +30,7 @@ def segments(turns: Column) -> Column:
     def parts(turn: Column) -> Column:
         return F.array(
             F.struct(header(turn["role"]).alias("text"), F.lit(False).alias("train")),
-            F.struct(F.concat(turn["text"], F.lit("<|end|>\n")).alias("text"), (turn["role"] == "assistant").alias("train")),
+            F.struct(F.concat(harmless(turn["text"]), F.lit("<|end|>\n")).alias("text"), (turn["role"] == "assistant").alias("train")),
         )
 
     return F.flatten(F.transform(turns, parts))
@@ -39,7 +44,8 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     are arrays of ``text, train``. Turns are ordered by ``turn`` (NULL first),
     then role and text, and exact repeats count once. A NULL role is ``user``, a
     NULL text empty. A side that is missing, or equal to the prompt, gives an empty
-    completion. Rows without a ``pair_id`` belong to no pair and give none.
+    completion. Markers within a role or text are broken up, so that a turn can't
+    pass for several. Rows without a ``pair_id`` belong to no pair and give none.
     """
     rows = turns.where(F.col("pair_id").isNotNull() & F.col("side").isin("chosen", "rejected")).select(
         "pair_id", "side",

@@ -185,26 +185,20 @@ def host_prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def uncovered(blocks: list[str], repeats: list[int]) -> list[str]:
-    """The unique runs of ``blocks``: tokens under a repeated prefix are cut out.
-    A run keeps to its block."""
+    """The runs of blocks that repeats don't cover. A block goes only if repeated
+    prefixes cover all of it; text isn't cut out of the middle of a block."""
     covered = np.zeros(sum(len(b.split()) for b in blocks), bool)
     for at in repeats:
         covered[at : at + REPEAT] = True
-    kept, start = [], 0
-    for block in blocks:
-        words = block.split()
-        left = [w for w, gone in zip(words, covered[start : start + len(words)]) if not gone]
-        start += len(words)
-        if left:
-            kept.append(" ".join(left))
-    return kept
+    ends = np.cumsum([len(b.split()) for b in blocks])
+    return [b for b, end in zip(blocks, ends) if not covered[end - len(b.split()) : end].all()]
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row; ``text`` joins the blocks by
     an empty line.
 
-    A NULL or empty page, or one without text, gives an empty text. Pages of a host
+    A NULL or empty page, or one without text, gives an empty text; no rows give none. Pages of a host
     with equal blocks count as one, whatever their ``page_id`` and URL, so copies of
     an article don't make boilerplate of it. Pages without a host in their URL count
     as one host's.

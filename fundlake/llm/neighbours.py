@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.operators.common import union_all
 from fundlake.sources.store import materialize
 
 #: Vectors that the tree is fitted to and calibrated on, at most, unless the caller says otherwise.
@@ -30,6 +31,10 @@ CALIBRATION_QUERIES, TARGET_RECALL = 300, 0.97
 TILE = 4096
 
 
+#: The columns of a search.
+FOUND = "query_id long, rank int, vec_id long, score double"
+
+
 class Node(NamedTuple):
     center: np.ndarray
     leaf: int | None
@@ -92,15 +97,12 @@ class Tree:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Distinct ``vec_id, embedding`` rows with a finite vector that isn't zero.
-    Of differing lengths only the commonest takes part (the longest, if tied)."""
+    """Distinct ``vec_id, embedding`` rows with a finite vector that isn't zero."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding").where(
         F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     )
-    length = F.size("embedding")
-    common = rows.groupBy(length.alias("n")).count().orderBy(F.desc("count"), F.desc("n")).limit(1).select("n").scalar()
-    return rows.where(length == common).dropDuplicates(["vec_id", "embedding"])
+    return rows.dropDuplicates(["vec_id", "embedding"])
 
 
 def stack(column: pd.Series) -> np.ndarray:
@@ -113,18 +115,24 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, sample_size: int
 
     Both hold ``vec_id`` and ``embedding``. Ties go to the smaller ``vec_id``;
     scores are in double precision. NULL, zero and non-finite vectors take no
-    part. A list is shorter than ``k`` only if the table has fewer other vectors;
-    tables of at most one leaf are searched whole.
+    part, and a query is compared with vectors of its own length. A list is shorter
+    than ``k`` only if the table has fewer other such vectors; tables of at most one
+    leaf are searched whole.
 
     At most ``sample_size`` vectors are gathered on the driver to fit the tree. It
     has a leaf for about every hundred of them, so raise it for very large tables
     of clustered vectors: each visit then compares fewer.
     """
-    rows = materialize(usable(vectors), "vectors")
+    rows, asked = materialize(usable(vectors), "vectors"), materialize(usable(queries), "queries")
+    length = F.size("embedding")
+    lengths = [n for (n,) in asked.select(length).intersect(rows.select(length)).collect()]
+    found = [search_alike(rows.where(length == n), asked.where(length == n), k, sample_size) for n in sorted(lengths)]
+    return union_all(found) if found else vectors.sparkSession.createDataFrame([], FOUND)
+
+
+def search_alike(rows: DataFrame, asked: DataFrame, k: int, sample_size: int) -> DataFrame:
+    """:func:`search` among distinct usable vectors of one length."""
     sample = [r.embedding for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).collect()]
-    out = "query_id long, rank int, vec_id long, score double"
-    if not sample:
-        return vectors.sparkSession.createDataFrame([], out)
     tree = Tree(np.array(sample, np.float64))
 
     def to_leaf(batches):
@@ -145,7 +153,6 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, sample_size: int
     for leaf, n in placed.groupBy("leaf").count().collect():
         held[leaf] = n
     # Equal queries are searched once, under the smallest id.
-    asked = materialize(usable(queries), "queries")
     unique = asked.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")).select("vec_id", "embedding")
     sent = materialize(unique.mapInPandas(to_leaves, columns + ", leaves array<long>"), "sent").select(
         "vec_id", "embedding", F.explode("leaves").alias("leaf")

@@ -1,17 +1,19 @@
 """Quality rules with verdicts on hosts.
 
 Every document is measured on its whole text. Some rules reject it outright.
-Milder faults only count against its host (``source``): each host's share of
-faulty documents is shrunk towards the other hosts' by a beta prior fitted to
-all of them, so that a few documents can't condemn a small host. On a host that
-is condemned, documents with a mild fault are rejected too; documents without
-any fault are kept everywhere.
+Milder faults only count against its host (``source``): for each of them, a host's
+share of faulty documents is shrunk towards the other hosts' by a beta prior fitted
+to all of them, so that a few documents can't condemn a small host. Where a host's
+rate of a fault is unusual for hosts, its documents with that fault are rejected
+too; documents without any fault are kept everywhere.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,8 +27,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 
-#: A host is condemned when its shrunk share of faulty documents exceeds this.
-HOST_LIMIT = 0.5
+#: A host's rate of a fault is unusual beyond this many standard deviations of all hosts' rates.
+DEVIATIONS = 3.0
 
 #: The prior counts as this many documents at least, however much hosts differ.
 LEAST_PRIOR = 5.0
@@ -68,72 +70,74 @@ def rejected_outright(c: Column) -> Column:
     return (c.n_words < 50) | (100 * c.n_repeat_words > 50 * c.n_words)
 
 
-def mildly_faulty(c: Column) -> Column:
+def mild_faults(c: Column) -> dict[str, Column]:
     """Symbols beyond a tenth of the words, a third of the lines repeated, a
-    fifth of the words repeated, or words unusually short or long on average."""
-    return (
-        (10 * c.n_symbols > c.n_words)
-        | (3 * c.n_dup_lines > c.n_lines)
-        | (5 * c.n_repeat_words > c.n_words)
-        | (c.word_chars < 3 * c.n_words)
-        | (c.word_chars > 12 * c.n_words)
-    )
-
-
-def host_verdicts(faults: DataFrame, limit: float = HOST_LIMIT) -> DataFrame:
-    """``host, fault_rate, condemned`` from ``host, faulty`` rows.
-
-    The prior's mean and strength come from the hosts' own rates by the method
-    of moments; where the rates don't differ more than chance, every host gets
-    the common rate.
+    fifth of the words repeated, and words unusually short or long on average."""
+    return {
+        "symbols": 10 * c.n_symbols > c.n_words,
+        "repeated_lines": 3 * c.n_dup_lines > c.n_lines,
+        "repeated_words": 5 * c.n_repeat_words > c.n_words,
+        "short_words": c.word_chars < 3 * c.n_words,
+        "long_words": c.word_chars > 12 * c.n_words,
+    }
+
+
+def host_verdicts(counts: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
+    """``host, rates, condemned`` from ``host, n`` (documents) and ``faults``, the
+    number that fail each rule: each rule's shrunk rate, and whether it is unusual.
+
+    For every rule, a beta prior is fitted to the hosts' own rates by the method of
+    moments. A rate is unusual if it lies more than ``deviations`` standard deviations
+    of the prior above its mean. Where rates don't differ more than chance, every host
+    has the common one, and none is condemned.
     """
-    hosts = materialize(
-        faults.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("faulty").cast("long")).alias("f")), "hosts"
-    )
-    rate = F.col("f") / F.col("n")
-    total = hosts.agg(
+    rules = counts.select("host", "n", F.posexplode("faults").alias("rule", "f"))
+    rate, n = F.col("f") / F.col("n"), F.col("n")
+    fitted = rules.groupBy("rule").agg(
         F.count("*").alias("k"), F.sum("n").alias("all"), (F.sum("f") / F.sum("n")).alias("mean"),
-        F.sum(F.col("n") * rate * rate).alias("squares"), (F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("uneven"),
-    ).first()
-    if not total.k:
-        return hosts.select("host", F.lit(0.0).alias("fault_rate"), F.lit(False).alias("condemned"))
-    mean = total["mean"]
-    spread = total.squares - total["all"] * mean * mean
+        F.sum(n * rate * rate).alias("squares"), (F.sum(n * n) / F.sum("n")).alias("uneven"),
+    )
+    mean = F.col("mean")
     noise = mean * (1 - mean)
     # Weighted variance between hosts, without what chance within hosts explains.
-    between = (spread - (total.k - 1) * noise) / max(total["all"] - total.uneven, 1.0)
-    if between > 0:
-        strength = max(noise / between - 1, LEAST_PRIOR)
-        shrunk = (F.col("f") + mean * strength) / (F.col("n") + strength)
-    else:
-        shrunk = F.lit(mean)
-    return hosts.select("host", shrunk.alias("fault_rate"), (shrunk > limit).alias("condemned"))
+    spread = F.col("squares") - F.col("all") * mean * mean - (F.col("k") - 1) * noise
+    between = spread / F.greatest(F.col("all") - F.col("uneven"), F.lit(1.0))
+    strength = F.when(between > 0, F.greatest(noise / between - 1, F.lit(LEAST_PRIOR)))
+    fitted = fitted.select("rule", "mean", strength.alias("strength"), F.sqrt(noise / (strength + 1)).alias("deviation"))
+    shrunk = F.coalesce((F.col("f") + mean * F.col("strength")) / (n + F.col("strength")), mean)
+    unusual = F.coalesce(shrunk > mean + deviations * F.col("deviation"), F.lit(False))
+    verdicts = rules.join(F.broadcast(fitted), "rule")  # one row a rule
+    one = F.struct("rule", shrunk.alias("rate"), unusual.alias("condemned"))
+    return verdicts.groupBy("host").agg(F.array_sort(F.collect_list(one)).alias("v")).select(
+        "host", F.col("v.rate").alias("rates"), F.col("v.condemned").alias("condemned")
+    )
 
 
 def judge(docs: DataFrame, text: str = "text", host: str = "source", out: str = "quality", keep_text: bool = True) -> DataFrame:
-    """``docs`` with a struct column ``out``: the counts, ``base_failed``,
-    ``fault_rate`` of the host, and ``kept``.
+    """``docs`` with a struct column ``out``: the counts, ``base_failed``, ``kept``,
+    ``n_lines`` and ``host_rates``, the host's shrunk rate of each mild fault.
 
     A NULL or empty text has no words and is rejected. Documents with a NULL
-    host share one host. Repeated rows count and are judged each. ``out`` must
-    be a free column name; all other columns pass through, the text only with
-    ``keep_text``.
+    host share one host. Repeated rows count and are judged each; no rows give
+    none. ``out`` must be a free column name; all other columns pass through, the
+    text only with ``keep_text``.
     """
     fields = StructType([StructField(c, LongType(), False) for c in COUNTS])
     measured = materialize(add_struct(docs, text, out, fields, measure, keep_text), "measured")
     c, key, found = F.col(out), free_name(measured, "host"), free_name(measured, "verdict")
     name = F.coalesce(F.col(host), F.lit(""))
+    faults = list(mild_faults(c).values())
+    counts = measured.groupBy(name.alias("host")).agg(F.count("*").alias("n"), F.array(*map(F.count_if, faults)).alias("faults"))
     verdicts = materialize(
-        host_verdicts(measured.select(name.alias("host"), (rejected_outright(c) | mildly_faulty(c)).alias("faulty")))
-        .select(F.col("host").alias(key), F.struct("fault_rate", "condemned").alias(found)),
+        host_verdicts(materialize(counts, "hosts")).select(F.col("host").alias(key), F.struct("rates", "condemned").alias(found)),
         "host_verdicts",
     )
     joined = join_narrow(measured.withColumn(key, name), verdicts, key)
-    verdict = F.col(found)
     failed = rejected_outright(c)
+    unusual = reduce(or_, [fault & F.col(found).condemned[i] for i, fault in enumerate(faults)])
     judged = F.struct(
-        *[c[n].alias(n) for n in COUNTS], failed.alias("base_failed"), verdict.fault_rate.alias("fault_rate"),
-        (~failed & ~(verdict.condemned & mildly_faulty(c))).alias("kept"),
+        *[c[n].alias(n) for n in COUNTS if n != "n_lines"], failed.alias("base_failed"), (~failed & ~unusual).alias("kept"),
+        c.n_lines.alias("n_lines"), F.col(found).rates.alias("host_rates"),
     )
     return joined.withColumn(out, judged).select(*measured.columns)
 

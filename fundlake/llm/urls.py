@@ -101,7 +101,7 @@ class GlobAutomaton:
 def judge_urls(
     pages: DataFrame, site_rules: tuple[SiteRule, ...] = SITE_RULES, blocked: tuple[str, ...] = BLOCKED
 ) -> DataFrame:
-    """``page_id, url, host, path, rule, verdict`` for every row.
+    """``page_id, host, path, rule, verdict, url`` for every row; no rows give none.
 
     ``rule`` is the deciding site rule as ``host/path``, or NULL. A NULL URL or
     one without ``://`` has an empty host and path, and is allowed. Repeated
@@ -130,4 +130,5 @@ def judge_urls(
     parts = pages.select("page_id", "url", F.coalesce(rest, F.lit("")).alias("rest")).select(
         "page_id", "url", ascii_lower.alias("host"), F.regexp_extract("rest", r"^[^/?#]*([^?#]*)", 1).alias("path")
     )
-    return parts.mapInArrow(run, parts.selectExpr("*", "cast(null as string) rule", "cast(null as string) verdict").schema)
+    judged = parts.mapInArrow(run, parts.selectExpr("*", "cast(null as string) rule", "cast(null as string) verdict").schema)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "url")

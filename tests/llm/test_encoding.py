@@ -50,6 +50,12 @@ def test_tree_concatenation_of_long_runs_in_text():
     assert [x.tolist() for x in got] == [library(WORD_TOKENIZER, t) for t in texts]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet=st.sampled_from("abÉĲŉ' \n\t.,!_1é́\x1c<|>Σ"), max_size=90), st.sampled_from([1, 3, 8]))
+def test_texts_joined_from_halves_equal_the_library(text, leaf):
+    assert encode_texts([text], leaf=leaf, span=1)[0].tolist() == library(WORD_TOKENIZER, text)
+
+
 def odd_documents(spark):
     rows = [(i, t, "x") for i, t in enumerate(ODD)] + [(3, None, None), (3, "twice", "x"), (3, "twice", "x"), (None, "no id", "x")]
     return spark.createDataFrame(rows, "doc_id long, text string, ids string")

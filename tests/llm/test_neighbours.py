@@ -33,6 +33,15 @@ def test_small_tables_are_exact_with_odd_rows(spark):
     assert found(search(table, table.where("vec_id % 10 = 0"), k=5)) == brute(rows, 5)
 
 
+def test_vectors_are_compared_with_those_of_their_length(spark):
+    rng = np.random.default_rng(8)
+    parts = [[(i, rng.standard_normal(n).tolist()) for i in range(first, 90, 3)] for first, n in ((0, 4), (1, 6), (2, 5))]
+    table = spark.createDataFrame(sum(parts, []) + [(100, [1.0] * 9)], "vec_id long, embedding array<double>")
+    want = {q: near for part in parts for q, near in brute(part, 5).items()}
+    assert found(search(table, table.where("vec_id % 10 = 0"), k=5)) == want
+    assert search(table.where("size(embedding) > 4"), table.where("size(embedding) = 4"), k=5).count() == 0
+
+
 def test_fewer_candidates_than_asked_and_empty(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [2.0, 1.0])], "vec_id long, embedding array<double>")
     assert found(search(table, table.where("vec_id = 0"), k=20)) == {0: [(1, 4.0)]}
