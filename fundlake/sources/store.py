@@ -12,7 +12,7 @@ import os
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -158,11 +158,16 @@ class JdbcStore:
 class CatalogStore:
     """The same append-only store over tables in the session catalog (a Hive
     metastore or Spark's own), read with ``spark.table`` and appended with
-    ``saveAsTable``."""
+    ``saveAsTable``.
 
-    def __init__(self, spark: SparkSession, database: str | None = None):
+    With ``buckets``, new tables are stored in that many buckets by ticker. Joins
+    and groups by ticker then read their rows where they lie, without a shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, database: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.database = database or spark.catalog.currentDatabase()
+        self.buckets = buckets
 
     def name(self, table: str) -> str:
         """Always qualified, so a temporary view of the same name cannot shadow it."""
@@ -178,9 +183,25 @@ class CatalogStore:
         df = self.spark.table(self.name(table))
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
+    def _described(self, table: str) -> dict[str, str]:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
+        return {r.col_name: r.data_type for r in rows}
+
+    def _writer(self, df: DataFrame, buckets: int | None) -> DataFrameWriter:
+        if not buckets:
+            return df.write.format("parquet")
+        # A task then writes few buckets, and not a small file to each.
+        return df.repartition(buckets, "symbol").write.format("parquet").bucketBy(buckets, "symbol").sortBy("symbol")
+
+    def _buckets(self, table: str) -> int | None:
+        """As the table was made; a new one as this store says."""
+        if not self.exists(table):
+            return self.buckets
+        return int(self._described(table).get("Num Buckets", 0)) or None
+
     def append(self, df: DataFrame, table: str, schema: StructType | None = None) -> None:
-        schema = schema or STORED_SCHEMAS[table]
-        conform_for_storage(df, schema).write.mode("append").format("parquet").saveAsTable(self.name(table))
+        rows = conform_for_storage(df, schema or STORED_SCHEMAS[table])
+        self._writer(rows, self._buckets(table)).mode("append").saveAsTable(self.name(table))
 
     def replace(self, df: DataFrame, table: str, schema: StructType | None = None) -> None:
         """Rewrite a table from rows that may have been read from it.
@@ -191,11 +212,14 @@ class CatalogStore:
         schema = schema or STORED_SCHEMAS[table]
         if not self.exists(table):
             return self.append(df, table, schema)
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
-        where = described.where("col_name = 'Location'").first().data_type
-        fresh = re.sub("--[0-9a-f]{12}$", "", where) + f"--{uuid.uuid4().hex[:12]}"
-        conform_for_storage(df, schema).write.format("parquet").save(fresh)
+        run = uuid.uuid4().hex[:12]
+        fresh = re.sub("--[0-9a-f]{12}$", "", self._described(table)["Location"]) + f"--{run}"
+        writer = self._writer(conform_for_storage(df, schema), self._buckets(table))
+        # Only a table can be written in buckets. It is an external one, whose files stay when it goes.
+        made = self.name(f"{table}_{run}")
+        writer.option("path", fresh).saveAsTable(made)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{fresh}'")
+        self.spark.sql(f"DROP TABLE {made}")
         self.spark.catalog.refreshTable(self.name(table))
 
 

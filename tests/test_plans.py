@@ -7,10 +7,11 @@ import pytest
 from comparison import data
 
 from fundlake.contracts import BALANCE
-from fundlake.operators import loading, profiles
+from fundlake.operators import loading, profiles, scoring
 from fundlake.operators.universe import universe
 from fundlake.plans import audits, landings, scores
 from fundlake.sources.landing import read_cells, read_constituents, read_load_runs, read_profiles, read_stored
+from fundlake.sources.store import CatalogStore
 
 JOBS = [
     scores.altman_z, scores.altman_z_latest, scores.altman_z_by_snapshot, scores.zone_changes,
@@ -102,3 +103,22 @@ def test_late_fetches_read_no_payload(spark, root):
 def test_restatements_meet_fetched_values_before_they_are_taken_apart(spark, root):
     plan = plan_of(audits.restatement_report(spark, root))
     assert plan.index("Generate") < plan.index("SortMergeJoin" if "SortMergeJoin" in plan else "HashJoin")
+
+
+def test_scores_read_bucketed_tables_without_a_shuffle(spark, root):
+    spark.sql("CREATE DATABASE IF NOT EXISTS bucketed")
+    store, tables = CatalogStore(spark, "bucketed", buckets=4), ("balance_sheet", "income_sheet", "equity_info")
+    for table in tables:
+        store.append(read_stored(spark, root, table).limit(50), table)
+        store.replace(read_stored(spark, root, table), table)
+        store.append(read_stored(spark, root, table).limit(9), table)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        scored = scoring.altman_z(*map(store.read, tables))
+        plan = plan_of(scored)
+        assert plan.count("SortMergeJoin") == 2 and "Exchange hashpartitioning" not in plan
+        assert scored.count() == scores.altman_z(spark, root).count()
+    finally:
+        spark.conf.set(threshold, before)

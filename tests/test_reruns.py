@@ -85,10 +85,11 @@ def test_rewrite_stopped_around_its_switch_can_be_repeated(spark, monkeypatch, j
     assert sorted(map(str, job(spark, store).collect())) == want != before
 
 
-def test_catalog_table_is_rewritten_by_pointing_it_elsewhere(spark):
-    store = CatalogStore(spark)
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_catalog_table_is_rewritten_by_pointing_it_elsewhere(spark, buckets):
+    store = CatalogStore(spark, buckets=buckets)
     rows = trial_store(spark, data("sf0.001"), "given").read(BALANCE.table).distinct()
-    schema, name = BALANCE.schema, "rewritten_balance"
+    schema, name = BALANCE.schema, f"rewritten_balance_{buckets}"
     for given in (rows, rows.limit(5), store):
         given = given.read(name, schema).limit(2) if given is store else given
         n = given.count()
