@@ -2,8 +2,8 @@
 
 Each document becomes a vector of hashed byte windows, projected to three
 dimensions. Its place on the Hilbert curve through that space is its sort key, so
-documents with similar text lie side by side and share sequences. Range
-partitions of the curve are packed independently: the ids of neighbouring
+documents with similar text lie side by side and share sequences. Stretches
+of the curve are packed independently: the ids of neighbouring
 documents run on, and are cut at every full sequence. Only the last sequence of a
 partition isn't full.
 """
@@ -15,14 +15,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.llm.common import slices
 from fundlake.llm.encoding import BYTE_TOKENIZER, word_encoder
+from fundlake.sources.store import materialize
 
 BUCKETS, DIMENSIONS, BITS = 1024, 3, 16
 
+#: High bits of a key that name a cell of the curve.
+CELL_BITS = 15
+
 #: Low bits of a sequence's id that count sequences within a partition.
 SEQUENCE_BITS = 40
 
@@ -79,7 +83,12 @@ def curve_keys(texts: list[str]) -> np.ndarray:
 
 def along_curve(docs: DataFrame) -> DataFrame:
     """``doc_id, text``, partitioned and sorted by position on the curve. Equal
-    texts sort by ``doc_id``, and many equal rows may span partitions."""
+    texts sort by ``doc_id``.
+
+    Partitions get equal shares of the text rather than of the documents. The
+    curve is cut into cells, whose text is counted first; a cell with more text than a
+    partition's share, such as many copies of one document, is dealt to several.
+    """
 
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -88,11 +97,18 @@ def along_curve(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys)], ["doc_id", "text", "row", "key"])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("row"))
-    order = ["key", "doc_id", "row"]
+    keyed = rows.mapInArrow(add_keys, "doc_id long, text string, row long, key long")
+    keyed = keyed.withColumn("cell", F.shiftright("key", DIMENSIONS * BITS - CELL_BITS).cast("int"))
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
+    sizes = keyed.groupBy("cell").agg(F.sum(size).alias("size"))
+    before = F.sum("size").over(Window.orderBy("cell")) - F.col("size")
+    cells = materialize(sizes.withColumn("before", before).withColumn("total", F.sum("size").over(Window.partitionBy())), "curve_cells")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.col("before") + F.col("size") * (F.pmod(F.xxhash64("row"), F.lit(1 << 20)) / (1 << 20))
     return (
-        rows.mapInArrow(add_keys, "doc_id long, text string, row long, key long")
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        keyed.join(F.broadcast(cells), "cell")  # 2 ** CELL_BITS rows at most
+        .repartitionById(parts, F.least(F.floor(place * parts / F.col("total")), F.lit(parts - 1)).cast("int"))
+        .sortWithinPartitions("key", "doc_id")
         .select("doc_id", "text")
     )
 
@@ -105,7 +121,8 @@ def pack(
     Returns a row per piece: ``doc_id``, ``start`` (the document's ids before
     it), ``length``, ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``,
     ``sequence_id`` and ``offset`` (in the sequence). ``end_id`` closes each
-    document. A NULL or empty text is that one id; repeated rows are packed each.
+    document. A NULL or empty text is that one id; repeated rows are packed each, and
+    no rows give none.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

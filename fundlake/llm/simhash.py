@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fundlake.llm.common import free_name, join_narrow, slices
 from fundlake.sources.store import materialize
 
-#: Blocks beyond ``max_bits``: each choice of this many blocks is a grid.
+#: Segments beyond ``max_bits``: each choice of this many is a grid.
 EXTRA_BLOCKS = 2
 
 #: Fingerprints compared in one group; fuller grid cells are split into tiles.
@@ -64,27 +64,32 @@ def with_fingerprints(docs: DataFrame, shingle: int, out: str, keep: list[str])
     return columns.mapInArrow(run, columns.select(*keep, F.lit(0).cast("long").alias(out)).schema)
 
 
+def segments(max_bits: int) -> list[int]:
+    """The bits of each segment, as masks: more segments than a link has differing bits."""
+    count = max_bits + EXTRA_BLOCKS
+    edges = [round(i * 64 / count) for i in range(count + 1)]
+    return [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+
+
 def grid_cells(points: DataFrame, max_bits: int) -> DataFrame:
-    """``grid, cell, fp``: each fingerprint once in every grid. The cell is the
-    one-bit segments of that grid's blocks."""
-    blocks = max_bits + EXTRA_BLOCKS
-    edges = [round(i * 64 / blocks) for i in range(blocks + 1)]
-    masks = []
-    for chosen in combinations(range(blocks), EXTRA_BLOCKS):
-        bits = sum(((1 << edges[b + 1]) - (1 << edges[b])) for b in chosen)
-        masks.append(bits - (1 << 64) if bits >> 63 else bits)
-    grids = F.array(*[F.struct(F.lit(i).alias("grid"), F.lit(m).alias("mask")) for i, m in enumerate(masks)])
+    """``grid, cell, fp``: each fingerprint once in every grid. A grid is a choice
+    of segments, its cells the bits of these."""
+    masks = [sum(chosen) for chosen in combinations(segments(max_bits), EXTRA_BLOCKS)]
+    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
+    grids = F.array(*[F.struct(F.lit(i).alias("grid"), F.lit(m).alias("mask")) for i, m in enumerate(signed)])
     return points.select("fp", F.explode(grids).alias("g")).select(
         "g.grid", F.col("fp").bitwiseAND(F.col("g.mask")).alias("cell"), "fp"
     )
 
 
-def link_cell(fps: np.ndarray, cell: int, max_bits: int) -> list[tuple[int, int]]:
+def link_cell(fps: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """A spanning forest of the links among distinct fingerprints of one cell,
     as (member, smallest member) pairs."""
-    wide = np.bitwise_count(fps.view(np.uint64) ^ np.uint64(cell & (2**64 - 1))).astype(np.int16)
-    order = np.lexsort((fps, wide))
-    fps, wide = fps[order], wide[order]
+    masks = np.array(segments(max_bits), np.uint64)
+    counts = np.bitwise_count(fps.view(np.uint64)[:, None] & masks).astype(np.int8)
+    total = counts.sum(1, dtype=np.int16)
+    order = np.lexsort((fps, total))
+    fps, counts, total = fps[order], counts[order], total[order]
     bits, open_, links = fps.view(np.uint64), np.ones(len(fps), bool), []
     for first in range(len(fps)):
         if not open_[first]:
@@ -92,8 +97,11 @@ def link_cell(fps: np.ndarray, cell: int, max_bits: int) -> list[tuple[int, int]
         open_[first], members, todo = False, [first], [first]
         while todo:
             i = todo.pop()
-            a, b = np.searchsorted(wide, [wide[i] - max_bits, wide[i] + max_bits + 1])
-            near = a + np.flatnonzero(open_[a:b] & (np.bitwise_count(bits[a:b] ^ bits[i]) <= max_bits))
+            # Points whose totals are further apart are so in Manhattan distance too.
+            a, b = np.searchsorted(total, [total[i] - max_bits, total[i] + max_bits + 1])
+            near = a + np.flatnonzero(open_[a:b])
+            near = near[np.abs(counts[near] - counts[i]).sum(1) <= max_bits]
+            near = near[np.bitwise_count(bits[near] ^ bits[i]) <= max_bits]
             open_[near] = False
             members += near.tolist()
             todo += near.tolist()
@@ -128,16 +136,16 @@ def links(points: DataFrame, max_bits: int) -> DataFrame:
             cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
             last = cuts[-1] if len(cuts) else 0
             rest = rows.iloc[last:]
-            yield tile_links(rows.iloc[:last], keys[:last], cuts[:-1])
+            yield tile_links(rows.iloc[:last], cuts[:-1])
         if rest is not None:
-            yield tile_links(rest, rest[["grid", "cell", "i", "j"]].to_numpy(), np.array([], int))
+            yield tile_links(rest, np.array([], int))
 
-    def tile_links(rows: pd.DataFrame, keys: np.ndarray, cuts: np.ndarray) -> pd.DataFrame:
+    def tile_links(rows: pd.DataFrame, cuts: np.ndarray) -> pd.DataFrame:
         found = []
         if len(rows):
-            for fps, at in zip(np.split(rows["fp"].to_numpy(), cuts), [0, *cuts]):
+            for fps in np.split(rows["fp"].to_numpy(), cuts):
                 if len(fps) > 1:
-                    found += link_cell(fps, int(keys[at][1]), max_bits)
+                    found += link_cell(fps, max_bits)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     keys = ["grid", "cell", "i", "j"]

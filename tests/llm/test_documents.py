@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import fundlake.llm.html as html
 from fundlake.llm.chat import format_preferences
 from fundlake.llm.encoding import BYTE_TOKENIZER, load_tokenizer
-from fundlake.llm.packing import hilbert_keys, pack
+from fundlake.llm.packing import along_curve, hilbert_keys, pack
 from fundlake.llm.pii import best_spans, fit, find_spans, pattern_spans, redact, span_report
 from fundlake.llm.quality import host_verdicts, keep_good, measure, quality_report
 from fundlake.llm.urls import GlobAutomaton, judge_urls
@@ -214,3 +214,13 @@ def test_packing_round_trip(spark, size):
     assert whole == {r.doc_id: tokenizer.encode(r.text or "", add_special_tokens=False).ids + [0] for r in docs.collect()}
     assert max(sequences.values()) == size and sum(n < size for n in sequences.values()) <= 8
     assert pack(docs.limit(0)).count() == 0
+
+
+def test_stretches_of_the_curve_hold_equal_text(spark):
+    # Documents made up for the test: a third are copies, and a few are very long.
+    words = [f"w{i}" for i in range(500)]
+    rng = np.random.default_rng(9)
+    texts = [" ".join(rng.choice(words, 20 if i % 50 else 2000)) for i in range(2000)] + ["the same again " * 30] * 1000
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    stretches = along_curve(docs).groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")).alias("n")).collect()
+    assert len(stretches) == 8 and max(r.n for r in stretches) < 1.5 * sum(map(len, texts)) / 8

@@ -58,7 +58,7 @@ def test_links_connect_exactly_what_brute_force_connects(spark):
 def test_links_within_a_cell(fps):
     cell = 0b11 << 62
     nodes = sorted((f | cell) - 2**64 for f in fps)
-    got = dict(link_cell(np.array(nodes), cell - 2**64, 2))
+    got = dict(link_cell(np.array(nodes), 2))
     want = grouped(nodes, lambda a, b: ((a ^ b) % 2**64).bit_count() <= 2)
     assert {n: got.get(n, n) for n in nodes} == want
 
