@@ -15,8 +15,9 @@ from functools import lru_cache
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
-#: Words kept by a worker before it starts afresh; about 100 MB.
-KEPT_WORDS = 400_000
+#: A worker sets its words aside at this number, and forgets those that it
+#: doesn't meet again before the next time; about 100 MB in all.
+KEPT_WORDS = 200_000
 
 #: Longer words (or texts that can't be split) aren't kept.
 LONG_WORD = 100
@@ -36,6 +37,7 @@ _PLAIN_BELOW = "\u0250"
 # characters as themselves, the others in a row from U+0100.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_CHARS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_SPACE = chr(_BYTE_CHARS[0x20])
 
 
 def tokenizer_path(name: str) -> str:
@@ -69,8 +71,10 @@ class WordEncoder:
 
     def __init__(self, name: str, spaced: bool):
         self.tokenizer = load_tokenizer(name)
+        self.model = self.tokenizer.model
         self.spaced = spaced
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def split(self, text: str) -> list[str]:
         if not self.spaced:
@@ -87,9 +91,11 @@ class WordEncoder:
     def letters_ids(self, word: str) -> bytes:
         """Ids of a word of plain letters. It is one piece, so the library's model
         takes it directly, without the cost of normalizing and splitting."""
-        if self.spaced or not word.isascii():
+        if not word.isascii():
             word = word.encode().decode("latin-1").translate(_BYTE_CHARS)
-        return _pack_ids([t.id for t in self.tokenizer.model.tokenize(word)])
+        elif self.spaced:
+            word = word.replace(" ", _SPACE)
+        return _pack_ids([t.id for t in self.model.tokenize(word)])
 
     def add(self, words: list[str]) -> None:
         known, others = self.known, []
@@ -109,10 +115,12 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.split(text) for text in texts]
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        known, tails, fresh = self.known, {}, set()
+            self.older, self.known = self.known, {}
+        known, older, tails, fresh = self.known, self.older, {}, set()
         for word in set().union(*split).difference(known):
-            if not word.isalpha() and (parts := _TAIL.fullmatch(word)):
+            if word in older:
+                known[word] = older[word]
+            elif not word.isalpha() and (parts := _TAIL.fullmatch(word)):
                 tails[word] = parts.groups()
                 fresh.update(parts.groups())
             else:

@@ -35,10 +35,10 @@ def hashed_vector(text: str) -> np.ndarray:
     """Unit vector of square-rooted counts of the text's hashed 4-byte windows."""
     data, counts = np.frombuffer(text.encode(), np.uint8), np.zeros(BUCKETS)
     for at in range(0, max(1, len(data) - 3), 1 << 20):
-        part = data[at : at + (1 << 20) + 3].astype(np.uint32)
+        part = data[at : at + (1 << 20) + 3]
         if len(part) >= 4:
-            mixed = ((part[:-3] * 31 + part[1:-2]) * 31 + part[2:-1]) * 31 + part[3:]
-            counts += np.bincount((mixed * np.uint32(2654435761)) >> 22, minlength=BUCKETS)
+            windows = np.ndarray(len(part) - 3, "<u4", part, strides=(1,))
+            counts += np.bincount((windows * np.uint32(2654435761)) >> 22, minlength=BUCKETS)
     root = np.sqrt(counts)
     return root / max(np.linalg.norm(root), 1.0)
 
