@@ -107,7 +107,7 @@ class WordEncoder:
                 known[word] = self.letters_ids(word)
             else:
                 lower = letters.lower()
-                known[word] = known.get(lower) or self.letters_ids(lower)
+                known[word] = known.get(lower) or self.older.get(lower) or self.letters_ids(lower)
         for at in range(0, len(others), 5000):
             part = others[at : at + 5000]
             known.update(zip(part, self.library_ids(part)))
@@ -125,6 +125,7 @@ class WordEncoder:
                 fresh.update(parts.groups())
             else:
                 fresh.add(word)
+        known.update((word, older[word]) for word in fresh.intersection(older))
         fresh = list(fresh.difference(known))
         self.add(fresh)
         for word, (head, tail) in tails.items():

@@ -104,3 +104,15 @@ def test_round_trip_digest_of_each_row(spark):
         text = tokenizer.decode(ids, skip_special_tokens=False)
         want.append((len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(text.encode()).hexdigest()))
     assert got == sorted(want)
+
+
+def test_words_set_aside_keep_their_ids(monkeypatch):
+    from fundlake.llm import encoding
+
+    monkeypatch.setattr(encoding, "KEPT_WORDS", 3)
+    texts = ["One two, three", "two one. Three", "four Five six", "ONE Two! three; İx", "five, four one"] * 3
+    for name, spaced in ((encoding.WORD_TOKENIZER, False), (encoding.BYTE_TOKENIZER, True)):
+        encoder, library = encoding.WordEncoder(name, spaced), encoding.load_tokenizer(name)
+        for text in texts:
+            ids = library.encode(text, add_special_tokens=False).ids
+            assert encoder.encode([text]) == [b"".join(i.to_bytes(4, "little") for i in ids)]
