@@ -10,14 +10,15 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 #: A worker sets its words aside at this number, and forgets those that it
-#: doesn't meet again before the next time; about 100 MB in all.
-KEPT_WORDS = 200_000
+#: doesn't meet again before the next time; about 200 MB in all.
+KEPT_WORDS = 500_000
 
 #: Longer words (or texts that can't be split) aren't kept.
 LONG_WORD = 100
@@ -26,7 +27,7 @@ LONG_WORD = 100
 # which may start a contraction) always splits between the two.
 _TAIL = re.compile(r"( ?[^\W_]+)([!-&(-/:-@\[-^`{-~]+)")
 # Characters that Python's split() takes for white space and the tokenizers don't.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 # A space before more white space, or at the end, doesn't start a byte-level word.
 _LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
 
@@ -62,6 +63,20 @@ def _pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class WordIds(dict):
+    """Packed ids by word. A word is encoded when it is first looked up, and kept unless it is long."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, word: str) -> bytes:
+        made = self.make(word)
+        if len(word) <= LONG_WORD:
+            self[word] = made
+        return made
+
+
 class WordEncoder:
     """Ids of whole texts as little-endian unsigned 32-bit bytes.
 
@@ -71,22 +86,23 @@ class WordEncoder:
 
     def __init__(self, name: str, spaced: bool):
         self.tokenizer = load_tokenizer(name)
-        self.model = self.tokenizer.model
+        # A model of its own, whose cache is off: it gets each word once.
+        self.model = type(self.tokenizer).from_file(tokenizer_path(name)).model
+        self.model._resize_cache(0)
         self.spaced = spaced
-        self.known: dict[str, bytes] = {}
+        self.known = WordIds(self.word_ids)
         self.older: dict[str, bytes] = {}
 
     def split(self, text: str) -> list[str]:
         if not self.spaced:
-            return [text] if _SEPARATORS.search(text) else text.split()
+            return [text] if any(c in text for c in _SEPARATORS) else text.split()
         if _LOOSE_SPACE.search(text):
             return [text]
         first, *rest = text.split(" ")
         return [first, *[" " + word for word in rest]]
 
-    def library_ids(self, texts: list[str]) -> list[bytes]:
-        made = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [_pack_ids(e.ids) for e in made]
+    def library_ids(self, text: str) -> bytes:
+        return _pack_ids(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
     def letters_ids(self, word: str) -> bytes:
         """Ids of a word of plain letters. It is one piece, so the library's model
@@ -97,44 +113,25 @@ class WordEncoder:
             word = word.replace(" ", _SPACE)
         return _pack_ids([t.id for t in self.model.tokenize(word)])
 
-    def add(self, words: list[str]) -> None:
-        known, others = self.known, []
-        for word in words:
-            letters = word[1:] if self.spaced and word[:1] == " " else word
-            if not letters.isalpha() or not letters.isascii() and (max(letters) >= _PLAIN_BELOW or "İ" in letters):
-                others.append(word)
-            elif self.spaced:
-                known[word] = self.letters_ids(word)
-            else:
-                lower = letters.lower()
-                known[word] = known.get(lower) or self.older.get(lower) or self.letters_ids(lower)
-        for at in range(0, len(others), 5000):
-            part = others[at : at + 5000]
-            known.update(zip(part, self.library_ids(part)))
+    def word_ids(self, word: str) -> bytes:
+        """Ids of a word that isn't among the known ones."""
+        if word in self.older:
+            return self.older[word]
+        letters = word[1:] if self.spaced and word[:1] == " " else word
+        if not letters.isalpha():
+            parts = _TAIL.fullmatch(word)
+            return self.known[parts[1]] + self.known[parts[2]] if parts else self.library_ids(word)
+        if not letters.isascii() and (max(letters) >= _PLAIN_BELOW or "İ" in letters):
+            return self.library_ids(word)
+        lower = word if self.spaced else word.lower()
+        return self.letters_ids(word) if lower == word else self.known[lower]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self.split(text) for text in texts]
-        if len(self.known) > KEPT_WORDS:
-            self.older, self.known = self.known, {}
-        known, older, tails, fresh = self.known, self.older, {}, set()
-        for word in set().union(*split).difference(known):
-            if word in older:
-                known[word] = older[word]
-            elif not word.isalpha() and (parts := _TAIL.fullmatch(word)):
-                tails[word] = parts.groups()
-                fresh.update(parts.groups())
-            else:
-                fresh.add(word)
-        known.update((word, older[word]) for word in fresh.intersection(older))
-        fresh = list(fresh.difference(known))
-        self.add(fresh)
-        for word, (head, tail) in tails.items():
-            known[word] = known[head] + known[tail]
-        fresh += [word for word in tails if len(word) > LONG_WORD]
-        made = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in fresh:
-            if len(word) > LONG_WORD:
-                del known[word]
+        made = []
+        for text in texts:
+            if len(self.known) > KEPT_WORDS:
+                self.older, self.known = self.known, WordIds(self.word_ids)
+            made.append(b"".join(map(self.known.__getitem__, self.split(text))))
         return made
 
 
