@@ -31,3 +31,20 @@ def test_run_monitor_keeps_no_row_in_a_state_store(spark, tmp_path):
     assert land(["x", "y"]) == [(2, 1, 0, 0, 3)]
     assert land(["y", "z"]) == [(2, 1, 0, 0, 4)]
     assert not [path for path, _, _ in os.walk(work) if os.path.basename(path) == "state"]
+
+
+def test_cell_dedupe_keeps_values_and_no_row_in_a_state_store(spark, tmp_path):
+    out, state = scratch_dir(spark, "cells"), scratch_dir(spark, "cells-state")
+
+    def land(cells):
+        rows = [(fetch, 1, "A", "balance_sheet", AT, AT, 0, period, item, value) for fetch, period, item, value in cells]
+        spark.createDataFrame(rows, LANDING_SCHEMAS["statement_cells"]).write.mode("append").parquet(f"{tmp_path}/statement_cells")
+        kept = streams.run_cell_dedupe(spark, streams.read_landing_stream(spark, str(tmp_path), "statement_cells"), out, state)
+        return sorted((r.fetch_id, str(r.item), str(r.value)) for r in kept.collect())
+
+    # Fetch 2 came back empty; both fetches land again.
+    first = [(1, AT, "x", -0.0), (1, AT, "y", float("nan")), (2, None, None, None)]
+    want = [(1, "x", "-0.0"), (1, "y", "nan"), (2, "None", "None")]
+    assert land(first + first[:1]) == want
+    assert land([*first, (3, AT, "x", 2.0)]) == [*want, (3, "x", "2.0")]
+    assert not os.path.exists(os.path.join(state, "state"))
