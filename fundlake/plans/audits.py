@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fundlake.contracts import EQUITY_TABLE, STATEMENTS
 from fundlake.operators import figures, history, loading, renames, scoring, timeline
-from fundlake.operators.cells import fetch_facts, newest_fetches, newest_only, newest_period_cells
+from fundlake.operators.cells import cell_groups, facts_of, fetch_facts, newest_fetches, newest_only, newest_period_cells
 from fundlake.operators.common import table_max, union_all, with_dataset
 from fundlake.operators.universe import universe as universe_of
 from fundlake.sources.landing import read_cells, read_constituents, read_load_runs, read_stored
@@ -40,7 +40,7 @@ def _statuses(spark: SparkSession, root: str) -> DataFrame:
     pairs = _universe(spark, root).select("symbol", F.explode(kinds).alias("k")).select(
         "k.dataset", "k.statement", "symbol"
     )
-    newest = newest_fetches(fetch_facts(newest_only(read_cells(spark, root))))
+    newest = newest_fetches(facts_of(cell_groups(newest_only(read_cells(spark, root)))))
     marks = union_all([
         with_dataset(loading.high_water_marks(read_stored(spark, root, c.table)), c.table)
         for c in STATEMENTS

@@ -5,9 +5,11 @@ import re
 from datetime import datetime
 
 import pytest
-from comparison import data
+from comparison import data, diff_rows
 
 from fundlake.contracts import LANDING_SCHEMAS
+from fundlake.operators import common
+from fundlake.plans import audits
 from fundlake.sources.landing import read_cells
 from fundlake.sources.store import scratch_dir
 from fundlake.streaming import landings as streams
@@ -48,3 +50,24 @@ def test_cell_dedupe_keeps_values_and_no_row_in_a_state_store(spark, tmp_path):
     assert land(first + first[:1]) == want
     assert land([*first, (3, AT, "x", 2.0)]) == [*want, (3, "x", "2.0")]
     assert not os.path.exists(os.path.join(state, "state"))
+
+
+def largest_shuffle(df) -> int:
+    """The most partitions of any shuffle in a plan."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return max([int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan)], default=0)
+
+
+JOBS = {
+    "restatement_report": audits.restatement_report,
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_more_cells_are_dealt_into_more_partitions(spark, monkeypatch, name):
+    root = data("sf0.001")
+    want = [tuple(r) for r in JOBS[name](spark, root).collect()]
+    monkeypatch.setattr(common, "ROWS_A_TASK", 100)
+    dealt = JOBS[name](spark, root)
+    assert largest_shuffle(dealt) >= 20 > largest_shuffle(read_cells(spark, root).distinct())
+    assert diff_rows([tuple(r) for r in dealt.collect()], want) is None
