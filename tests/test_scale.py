@@ -9,7 +9,7 @@ from comparison import data, diff_rows
 
 from fundlake.contracts import LANDING_SCHEMAS
 from fundlake.operators import common
-from fundlake.plans import audits
+from fundlake.plans import audits, landings
 from fundlake.sources.landing import read_cells
 from fundlake.sources.store import scratch_dir
 from fundlake.streaming import landings as streams
@@ -60,6 +60,7 @@ def largest_shuffle(df) -> int:
 
 JOBS = {
     "restatement_report": audits.restatement_report,
+    "conformed_cashflow": landings.conformed_cashflow,
 }
 
 
