@@ -6,11 +6,13 @@ from datetime import datetime
 
 import pytest
 from comparison import data, diff_rows
+from pyspark.sql import functions as F
 
-from fundlake.contracts import LANDING_SCHEMAS
-from fundlake.operators import common
+from fundlake.contracts import BALANCE, LANDING_SCHEMAS
+from fundlake.operators import common, loading
+from fundlake.operators.universe import universe
 from fundlake.plans import audits, landings, scores
-from fundlake.sources.landing import read_cells
+from fundlake.sources.landing import read_cells, read_constituents, read_load_runs, read_stored
 from fundlake.sources.store import scratch_dir
 from fundlake.streaming import landings as streams
 
@@ -74,3 +76,15 @@ def test_more_cells_are_dealt_into_more_partitions(spark, monkeypatch, name):
     dealt = JOBS[name](spark, root)
     assert largest_shuffle(dealt) >= 20 > largest_shuffle(read_cells(spark, root).distinct())
     assert diff_rows([tuple(r) for r in dealt.collect()], want) is None
+
+
+@pytest.mark.parametrize("contract", [BALANCE], ids=lambda c: c.table)
+def test_replay_deals_more_cells_into_more_partitions(spark, monkeypatch, contract):
+    root = data("sf0.001")
+    runs = read_load_runs(spark, root).where(F.col("dataset") == contract.table)
+    inputs = universe(read_constituents(spark, root)), read_cells(spark, root), read_stored(spark, root, contract.table)
+    want = [tuple(r) for r in loading.replay_plan(*inputs, contract, runs).collect()]
+    monkeypatch.setattr(common, "ROWS_A_TASK", 100)
+    dealt = loading.replay_plan(*inputs, contract, runs)
+    assert largest_shuffle(dealt) >= 20
+    assert diff_rows([tuple(r) for r in dealt.collect()], want) is None and want
