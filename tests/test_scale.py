@@ -89,3 +89,14 @@ def test_replay_deals_more_cells_into_more_partitions(spark, monkeypatch, contra
     dealt = loading.replay_plan(*inputs, contract, runs)
     assert largest_shuffle(dealt) >= 20
     assert diff_rows([tuple(r) for r in dealt.collect()], want) is None and want
+
+
+def test_stream_batch_deals_more_cells_into_more_partitions(spark, monkeypatch):
+    root = data("sf0.001")
+    marks = loading.high_water_marks(read_stored(spark, root, BALANCE.table))
+    inputs = read_cells(spark, root), marks, universe(read_constituents(spark, root)), BALANCE
+    want = [tuple(r) for r in streams.stream_batch_rows(*inputs).collect()]
+    monkeypatch.setattr(common, "ROWS_A_TASK", 100)
+    dealt = streams.stream_batch_rows(*inputs)
+    assert largest_shuffle(dealt) >= 20
+    assert diff_rows([tuple(r) for r in dealt.collect()], want) is None and want
