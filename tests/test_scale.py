@@ -8,7 +8,7 @@ import pytest
 from comparison import data, diff_rows
 from pyspark.sql import functions as F
 
-from fundlake.contracts import BALANCE, CASHFLOW, LANDING_SCHEMAS
+from fundlake.contracts import BALANCE, CASHFLOW, INCOME, LANDING_SCHEMAS
 from fundlake.operators import common, loading
 from fundlake.operators.universe import universe
 from fundlake.plans import audits, landings, scores
@@ -79,7 +79,7 @@ def test_more_cells_are_dealt_into_more_partitions(spark, monkeypatch, name):
     assert diff_rows([tuple(r) for r in dealt.collect()], want) is None
 
 
-@pytest.mark.parametrize("contract", [BALANCE, CASHFLOW], ids=lambda c: c.table)
+@pytest.mark.parametrize("contract", [BALANCE, CASHFLOW, INCOME], ids=lambda c: c.table)
 def test_replay_deals_more_cells_into_more_partitions(spark, monkeypatch, contract):
     root = data("sf0.001")
     runs = read_load_runs(spark, root).where(F.col("dataset") == contract.table)
