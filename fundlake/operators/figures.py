@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundlake.contracts import BALANCE, CASHFLOW, INCOME
 from fundlake.functions.columns import month_number, safe_ratio
 from fundlake.operators.cells import newest_period_cells, normalized_cells
-from fundlake.operators.common import desc_nulls_last, newest_per
+from fundlake.operators.common import deal, desc_nulls_last, newest_per, partitions_for
 
 
 def median(values: Column | str) -> Column:
@@ -31,6 +31,7 @@ def value_outliers(cells: DataFrame, periods: int = 5, spreads: float = 20) -> D
     item = ("statement", "symbol", "column_name")
     finite = F.col("value").isNotNull() & (F.abs("value") < float("inf"))
     figures = normalized_cells(cells).where(finite & F.col("period").isNotNull())
+    figures = deal(figures, *item, partitions=partitions_for(cells))
     newest = figures.groupBy(*item, "period").agg(F.max(F.struct("fetched_at", "fetch_id", "value")).alias("newest"))
     usual = newest.groupBy(*item).agg(F.collect_list(F.struct("period", "newest.value")).alias("figures"))
     usual = usual.where(F.size("figures") >= periods).withColumn("usual", median(F.col("figures.value")))
