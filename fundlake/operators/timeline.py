@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlake.contracts import STATEMENTS
 from fundlake.operators.cells import by_fetch, cell_groups, usable_cells
+from fundlake.operators.common import deal, partitions_for
 from fundlake.sources.store import materialize
 
 PERIOD = ("statement", "symbol", "period")
@@ -20,7 +21,7 @@ def fetched_periods(cells: DataFrame) -> DataFrame:
     for contract in STATEMENTS:
         columns = columns.when(F.col("statement") == contract.statement, F.array(*map(F.lit, contract.columns)))
     kept = cells.where(F.col("statement").isin([c.statement for c in STATEMENTS]))
-    landed = by_fetch(kept, "landed_at").groupBy("fetch_id").agg(F.min("landed_at").alias("known_at"))
+    landed = kept.groupBy("fetch_id").agg(F.min("landed_at").alias("known_at"))
     groups = usable_cells(cell_groups(by_fetch(kept))).where(F.col("period").isNotNull())
     entry = F.when(F.array_contains(columns, F.col("column_name")), F.struct("column_name", "value"))
     found = groups.groupBy("fetch_id", "fetched_at", *PERIOD).agg(F.map_from_entries(F.collect_list(entry)).alias("found"))
@@ -51,7 +52,9 @@ def item_history(cells: DataFrame) -> DataFrame:
     days = days.select(*day, F.max("best").over(earlier).alias("before"))
     # The frame of an ordered window ends with the rows of the same time.
     within = Window.partitionBy(*day).orderBy("known_at")
-    newest = rows.join(days, day).withColumn("best", F.max("version").over(within)).where(
+    # A stored period takes about as much room as the cells behind it.
+    partitions = partitions_for(cells)
+    newest = deal(rows, *day, partitions=partitions).join(days, day).withColumn("best", F.max("version").over(within)).where(
         (F.col("version") == F.col("best")) & (F.col("before").isNull() | (F.col("version") > F.col("before")))
     )
     last = F.col("last")
@@ -59,6 +62,7 @@ def item_history(cells: DataFrame) -> DataFrame:
         "items", lambda item, i: last.isNull() | ~item["value"].eqNullSafe(F.get(last, i)["value"])
     ))
     values = changed.select(*PERIOD, F.col("known_at").alias("known_from"), F.inline("items"))
+    values = deal(values, *PERIOD, "column_name", partitions=partitions)
     item = Window.partitionBy(*PERIOD, "column_name").orderBy("known_from")
     known = F.struct("value")
     values = values.withColumn("last", F.lag(known).over(item)).where(
