@@ -9,7 +9,7 @@ from comparison import data, diff_rows
 from pyspark.sql import functions as F
 
 from fundlake.contracts import BALANCE, CASHFLOW, INCOME, LANDING_SCHEMAS
-from fundlake.operators import common, loading
+from fundlake.operators import cells, common, loading
 from fundlake.operators.universe import universe
 from fundlake.plans import audits, landings, scores
 from fundlake.sources.landing import read_cells, read_constituents, read_load_runs, read_stored
@@ -110,3 +110,13 @@ def test_stream_batch_deals_more_cells_into_more_partitions(spark, monkeypatch):
     dealt = streams.stream_batch_rows(*inputs)
     assert largest_shuffle(dealt) >= 20
     assert diff_rows([tuple(r) for r in dealt.collect()], want) is None and want
+
+
+def test_newest_fetches_are_chosen_without_sorting_cells(spark):
+    early, late = datetime(2024, 1, 5), datetime(2024, 1, 6)
+    landed = [(3, "A", early), (1, "A", late), (2, "A", late), (2, "A", late), (5, "B", None), (4, "B", early)]
+    chosen = cells.newest_fetch(spark.createDataFrame(landed, "fetch_id long, symbol string, fetched_at timestamp_ntz"), "symbol")
+    assert sorted(tuple(r) for r in chosen.collect()) == [("A", 2), ("B", 4)]
+    # Plans are read from the bottom: the first step over the cells hashes them.
+    steps = re.findall(r"(HashAggregate|Sort) ?[(\[]", chosen._jdf.queryExecution().sparkPlan().toString())
+    assert steps[-1] == "HashAggregate"
