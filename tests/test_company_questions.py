@@ -143,6 +143,9 @@ def test_score_table_equals_a_recomputation_after_every_append(spark, monkeypatc
         add(rows)
         now[at] = now[at].unionByName(rows)
         assert same_scores(table, *now)
+    # Plans of later tests would read these tables from the cache.
+    for cached in (balance, income, equity):
+        cached.unpersist()
 
 
 def test_restarted_watch_reports_each_lapse_once_in_any_order(spark, tmp_path):
