@@ -120,3 +120,24 @@ def test_newest_fetches_are_chosen_without_sorting_cells(spark):
     # Plans are read from the bottom: the first step over the cells hashes them.
     steps = re.findall(r"(HashAggregate|Sort) ?[(\[]", chosen._jdf.queryExecution().sparkPlan().toString())
     assert steps[-1] == "HashAggregate"
+
+
+@pytest.mark.parametrize("dealt", [cells.by_fetch, cells.newest_only], ids=["all", "newest"])
+def test_writers_of_very_large_tables_need_no_sort(spark, monkeypatch, dealt):
+    monkeypatch.setattr(common, "ROWS_A_TASK", 5)
+    monkeypatch.setattr(common, "UNSORTED_PARTITIONS", 9)
+    assert largest_shuffle(dealt(read_cells(spark, data("sf0.001")))) == 9
+
+
+def test_cells_are_grouped_without_hash_tables(spark):
+    other = datetime(2024, 1, 6)
+    landed = [  # made up for the test
+        (1, 1, "A", "cashflow", AT, AT, 0, AT, "Free Cash", 2.0), (1, 1, "A", "cashflow", AT, AT, 0, AT, "Free Cash", 2.0),
+        (1, 1, "A", "cashflow", AT, AT, 0, AT, "free cash", 5.0), (1, 1, "A", "cashflow", AT, AT, 1, AT, "free cash", float("nan")),
+        (1, 1, "A", "cashflow", AT, AT, 1, other, "x", float("nan")), (1, 1, "A", "cashflow", AT, AT, 1, other, "y", -0.0),
+        (2, 1, None, "cashflow", AT, AT, None, None, None, None), (2, 1, None, "cashflow", AT, AT, None, None, None, None),
+    ]
+    groups = cells.cell_groups(spark.createDataFrame(landed, LANDING_SCHEMAS["statement_cells"]))
+    found = sorted((r.fetch_id, str(r.column_name), r.cells, r.pos, str(r.value)) for r in groups.collect())
+    assert found == [(1, "free_cash", 3, 1, "5.0"), (1, "x", 1, 1, "None"), (1, "y", 1, 1, "0.0"), (2, "None", 1, None, "None")]
+    assert "HashAggregate" not in groups._jdf.queryExecution().sparkPlan().toString()
